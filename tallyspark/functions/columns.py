@@ -73,3 +73,12 @@ def parse_signed_integer(c: str | Column) -> Column:
 def base_name(path: str | Column) -> Column:
     """Text after the last '/'."""
     return F.regexp_extract(col_of(path), r"([^/]*)$", 1)
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate `value` once and pass it to `body` as a lambda variable.
+
+    Expressions that refer to one input many times (spelling, parsing) would
+    otherwise copy the input's whole expression tree into every use.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
