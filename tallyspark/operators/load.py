@@ -18,11 +18,16 @@ from tallyspark.functions.counts import coerce_count, count_was_coerced, parse_i
 from tallyspark.sources.sheets import load_priority, parse_sheet_names, required_columns_missing
 
 
-def skip_processed_files(discovered: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Files still to load: base name not in the ledger, lowest path per base name."""
+def skip_processed_files(discovered: DataFrame, ledger: DataFrame, pick: Column | None = None) -> DataFrame:
+    """Files still to load: base name not in the ledger, one path per base name.
+
+    The lowest path wins unless `pick` (a column of `discovered`) orders the
+    copies, e.g. by arrival.
+    """
     done = ledger.select(F.col("filename").alias("source_file"))
     pending = discovered.join(done, "source_file", "left_anti")
-    per_name = pending.groupBy("source_file").agg(F.min("path").alias("path"))
+    chosen = F.min("path") if pick is None else F.min_by("path", pick)
+    per_name = pending.groupBy("source_file").agg(chosen.alias("path"))
     return per_name.select("source_file", "path", load_priority(F.col("source_file")).cast("int").alias("priority"))
 
 
@@ -54,9 +59,14 @@ def failure_rows(failed: DataFrame) -> DataFrame:
     return failed.select(F.current_timestamp().alias("ts"), F.col("source_file").alias("filename"), "path", text.alias("error"))
 
 
-def loadable_files(pending: DataFrame, failed: DataFrame) -> DataFrame:
-    """Pending files that pass quarantine, with their parsed name fields and location key."""
+def loadable_files(pending: DataFrame, failed: DataFrame, file_order: Column | None = None) -> DataFrame:
+    """Pending files that pass quarantine, with parsed name fields, location key and `forder`.
+
+    `forder` orders files for first-wins rules: (priority, source_file) unless
+    `file_order` (a column of `pending`) is given.
+    """
     ok = pending.join(failed.select("path"), "path", "left_anti")
+    ok = ok.withColumn("forder", file_order if file_order is not None else F.struct("priority", "source_file"))
     parsed = parse_sheet_names(ok.select("path", "source_file")).drop("source_file")
     j = ok.join(parsed, "path")
     outside = (F.col("district") == "") & (F.col("subdistrict") == "")
@@ -75,18 +85,15 @@ def location_rows(files: DataFrame) -> DataFrame:
         F.when(F.col("outside"), F.lit(labels.OUTSIDE)).otherwise(F.lit(labels.DOMESTIC)).alias("location_type"),
         F.when(~F.col("outside"), F.col("district")).alias("district"),
         F.when(~F.col("outside"), F.col("subdistrict")).alias("subdistrict"),
-        "priority",
-        "source_file",
+        "forder",
     )
 
 
 def build_locations(files: DataFrame, locations: DataFrame) -> DataFrame:
-    """New locations named by loadable files; the first file by (priority, source_file) supplies the values."""
+    """New locations named by loadable files; the first file (by `forder`) supplies the values."""
     rows = location_rows(files)
     attrs = ["year", "province", "area", "unit", "location_type", "district", "subdistrict"]
-    first = rows.groupBy("lid").agg(
-        F.min_by(F.struct(*attrs), F.struct("priority", "source_file")).alias("v")
-    )
+    first = rows.groupBy("lid").agg(F.min_by(F.struct(*attrs), F.col("forder")).alias("v"))
     new = first.join(locations.select("lid"), "lid", "left_anti")
     return new.select("lid", *[F.col(f"v.{a}").alias(a) for a in attrs])
 
@@ -133,8 +140,8 @@ def clean_name(c: Column) -> Column:
 
 def build_parties(party_lines: DataFrame, parties: DataFrame) -> DataFrame:
     """Parties for ballot numbers not yet stored; the first line by (source_file, row_no) names them."""
-    lines = party_lines.select(coerce_count("number").alias("pid"), clean_name(F.col("name")).alias("name"), "source_file", "row_no")
-    first = lines.groupBy("pid").agg(F.min_by("name", F.struct("source_file", "row_no")).alias("name"))
+    lines = party_lines.select(coerce_count("number").alias("pid"), clean_name(F.col("name")).alias("name"), "forder", "row_no")
+    first = lines.groupBy("pid").agg(F.min_by("name", F.struct("forder", "row_no")).alias("name"))
     return first.join(parties.select("pid"), "pid", "left_anti")
 
 
@@ -186,8 +193,7 @@ def candidate_identity_lines(candidate_lines: DataFrame, resolved: DataFrame) ->
         clean_name(F.col("name")).alias("name"),
         coerce_count("number").cast("int").alias("candidate_number"),
         clean_name(F.col("party")).alias("party_text"),
-        "priority",
-        "source_file",
+        "forder",
         "row_no",
     )
     return lines.join(F.broadcast(resolved.select("party_text", "pid")), "party_text", "left")
@@ -195,7 +201,7 @@ def candidate_identity_lines(candidate_lines: DataFrame, resolved: DataFrame) ->
 
 def build_candidates(identity_lines: DataFrame, candidates: DataFrame) -> DataFrame:
     """New candidates, and stored ones whose missing party a line fills; known parties never change."""
-    order = F.struct("priority", "source_file", "row_no")
+    order = F.struct("forder", "row_no")
     per = identity_lines.groupBy("name", "candidate_number").agg(
         F.min_by(F.col("pid"), F.when(F.col("pid").isNotNull(), order)).alias("line_party")
     )

@@ -25,22 +25,55 @@ class LoadPlan:
     locations: DataFrame
     parties: DataFrame
     candidates: DataFrame
+    by_arrival: bool = False
+    seen: DataFrame | None = None
 
     @classmethod
-    def from_files(cls, sheet_files: DataFrame, ledger, locations, parties, candidates, checkpoint: bool = False) -> LoadPlan:
+    def from_files(
+        cls,
+        sheet_files: DataFrame,
+        ledger,
+        locations,
+        parties,
+        candidates,
+        checkpoint: bool = False,
+        by_arrival: bool = False,
+        seen: DataFrame | None = None,
+    ) -> LoadPlan:
+        """A load of `sheet_files`.
+
+        By default copies of one base name resolve to the lowest path and
+        first-wins rules follow (priority, file name, line). With `by_arrival`
+        both follow arrival order (modified_at, path), and base names in
+        `seen` (source_file) count as already taken by an earlier arrival.
+        """
         records = sheet_records(sheet_files)
+        if by_arrival:
+            records = records.join(sheet_files.select("path", "modified_at"), "path")
         if checkpoint:
             # Parse each file once and cut lineage before the batch's many outputs.
             records = records.checkpoint()
-        return cls(records, ledger, locations, parties, candidates)
+        return cls(records, ledger, locations, parties, candidates, by_arrival, seen)
+
+    def _arrival(self) -> F.Column | None:
+        return F.struct("modified_at", "path") if self.by_arrival else None
 
     @cached_property
     def discovered(self) -> DataFrame:
-        return self.records.select("path", "source_file", "priority")
+        cols = ["path", "source_file", "priority"] + (["modified_at"] if self.by_arrival else [])
+        return self.records.select(*cols)
+
+    @cached_property
+    def taken(self) -> DataFrame:
+        """Base names already loaded or pending in the ledger, plus names seen earlier."""
+        done = self.ledger.select("filename")
+        if self.seen is not None:
+            done = done.unionByName(self.seen.select(F.col("source_file").alias("filename")))
+        return done
 
     @cached_property
     def pending(self) -> DataFrame:
-        return L.skip_processed_files(self.discovered, self.ledger)
+        return L.skip_processed_files(self.discovered, self.taken, self._arrival())
 
     @cached_property
     def failed(self) -> DataFrame:
@@ -48,11 +81,17 @@ class LoadPlan:
 
     @cached_property
     def files(self) -> DataFrame:
-        return L.loadable_files(self.pending, self.failed)
+        order = None
+        if self.by_arrival:
+            order = F.struct("modified_at", "path")
+            pending = self.pending.join(self.discovered.select("path", "modified_at"), "path")
+            return L.loadable_files(pending, self.failed, order).drop("modified_at")
+        return L.loadable_files(self.pending, self.failed, order)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return sheet_lines(self.records.join(self.files.select("path"), "path", "left_semi"))
+        lines = sheet_lines(self.records.join(self.files.select("path"), "path", "left_semi"))
+        return lines.join(self.files.select("path", "forder"), "path")
 
     @cached_property
     def check_lines(self) -> DataFrame:
@@ -126,6 +165,9 @@ class LoadPlan:
     def status(self) -> DataFrame:
         """Per discovered file: skipped, duplicate, rejected, failed or loaded, with fact rows written."""
         done = self.ledger.select(F.col("filename").alias("source_file"), F.lit(True).alias("in_ledger")).distinct()
+        if self.seen is not None:
+            # Names taken by earlier arrivals are duplicates, not ledger skips.
+            done = done.join(self.seen.select("source_file"), "source_file", "left_anti")
         winner = self.pending.select("path", F.lit(True).alias("is_pending"))
         fail = self.failed.select("path", "error_kind")
         rec = self.records.select("path", "source_file", "kind", F.size("data").alias("n_data"))

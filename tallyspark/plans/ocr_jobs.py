@@ -21,9 +21,10 @@ from tallyspark.sources.tables import open_tables
 class OcrPlan:
     """Derived frames of reading every stored OCR response."""
 
-    ocr_responses: DataFrame
+    ocr_responses: DataFrame | None
     manifest: DataFrame
     templates: DataFrame
+    page_texts: DataFrame | None = None
 
     @cached_property
     def routed(self) -> DataFrame:
@@ -39,7 +40,9 @@ class OcrPlan:
 
     @cached_property
     def pages(self) -> DataFrame:
-        return ocr.split_ocr_pages(ocr.latest_page_text(self.unwrapped))
+        """Each page's latest usable text, split; given `page_texts` (form_id, page_no, text) are used as they are."""
+        texts = self.page_texts if self.page_texts is not None else ocr.latest_page_text(self.unwrapped)
+        return ocr.split_ocr_pages(texts)
 
     @cached_property
     def check_items(self) -> DataFrame:
