@@ -24,11 +24,25 @@ def clean_ocr_digits(entries: DataFrame) -> DataFrame:
     return entries.select(*KEY, "digit_text", clean_ocr_digit(F.col("digit_text")).alias("digit"))
 
 
+def word_corrections(words: DataFrame) -> DataFrame:
+    """Per distinct raw word: the stripped original, its correction and the corrected word's value.
+
+    Written number words repeat endlessly across forms, so correcting each
+    distinct word once and joining the result back is far cheaper than
+    correcting every entry; the table of distinct words stays small.
+    """
+    distinct = words.select("word").distinct()
+    corrected = distinct.select(
+        "word", strip_word(F.col("word")).alias("original"), correct_number_word(F.col("word")).alias("corrected")
+    )
+    return corrected.select("*", words_to_number(F.col("corrected")).alias("word_value"))
+
+
 def correct_number_words(entries: DataFrame) -> DataFrame:
     """Distinct non-empty words of the entries with their corrected spelling."""
-    words = entries.where(~((F.col("section") == labels.SCORES) & (F.col("word") == ""))).select("word").distinct()
-    corrected = correct_number_word(F.col("word"))
-    return words.select("word", corrected.alias("corrected"), (corrected != strip_word(F.col("word"))).alias("changed"))
+    words = entries.where(~((F.col("section") == labels.SCORES) & (F.col("word") == "")))
+    c = word_corrections(words)
+    return c.select("word", "corrected", (F.col("corrected") != F.col("original")).alias("changed"))
 
 
 def words_to_numbers(corrections: DataFrame) -> DataFrame:
@@ -37,15 +51,7 @@ def words_to_numbers(corrections: DataFrame) -> DataFrame:
 
 def checked_entries(entries: DataFrame) -> DataFrame:
     """Entries with cleaned digit, corrected word, its value and every per-entry finding."""
-    # One projection per step, so each later step refers to a computed column
-    # rather than repeating the expression that produced it.
-    e = entries.select(
-        "*",
-        clean_ocr_digit(F.col("digit_text")).alias("clean_digit"),
-        strip_word(F.col("word")).alias("original"),
-        correct_number_word(F.col("word")).alias("corrected"),
-    )
-    e = e.select("*", words_to_number(F.col("corrected")).alias("word_value"))
+    e = entries.join(word_corrections(entries), "word", "left").withColumn("clean_digit", clean_ocr_digit(F.col("digit_text")))
     d = F.col("clean_digit")
     wv = F.col("word_value")
     blank_score = (F.col("section") == labels.SCORES) & (F.col("word") == "")
@@ -79,16 +85,12 @@ def recover_digits(checked: DataFrame) -> DataFrame:
     return checked.select(*KEY, "digit", F.col("rec_word").alias("word"), "recovered")
 
 
-def _expected(digit: Column) -> Column:
-    return spell_number(digit)
-
-
 def digit_word_mismatches(checked: DataFrame) -> DataFrame:
     """Entries whose digit, spelled in standard Thai, differs as text from the corrected word."""
-    rows = checked.where(F.col("digit").isNotNull() & (F.col("digit") != 0)).select(
-        *KEY, "digit", F.col("rec_word").alias("word"), _expected(F.col("digit")).alias("expected")
-    )
-    return rows.where(F.col("expected") != F.col("word"))
+    rows = checked.where(F.col("digit").isNotNull() & (F.col("digit") != 0)).select(*KEY, "digit", F.col("rec_word").alias("word"))
+    # Each distinct count is spelled once; the set of counts is small.
+    spelled = rows.select("digit").distinct().select("digit", spell_number(F.col("digit")).alias("expected"))
+    return rows.join(spelled, "digit").where(F.col("expected") != F.col("word")).select(*KEY, "digit", "word", "expected")
 
 
 def cross_check_entries(checked: DataFrame) -> DataFrame:
@@ -192,9 +194,8 @@ def form_verdicts(recovered: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     return pl, con, both
 
 
-def validate_forms(entries: DataFrame) -> DataFrame:
-    """One row per form: verdict and counts of each kind of finding."""
-    checked = checked_entries(entries)
+def validate_forms(checked: DataFrame) -> DataFrame:
+    """One row per form of the checked entries: verdict and counts of each kind of finding."""
     recovered = recover_digits(checked)
     pl, _con, verdicts = form_verdicts(recovered)
     words = digit_word_mismatches(checked).groupBy("form_id").agg(F.count(F.lit(1)).alias("n_word_mismatches"))
@@ -215,9 +216,8 @@ def validate_forms(entries: DataFrame) -> DataFrame:
     )
 
 
-def read_forms(entries: DataFrame) -> DataFrame:
-    """Validated entries: template label, recovered digit, corrected word, mismatch flag and the form's verdict."""
-    checked = checked_entries(entries)
+def read_forms(checked: DataFrame) -> DataFrame:
+    """Validated entries from the checked entries: label, recovered digit, corrected word, mismatch flag and verdict."""
     recovered = recover_digits(checked)
     _pl, _con, verdicts = form_verdicts(recovered)
     flagged = digit_word_mismatches(checked).select(*KEY, F.lit(True).alias("mismatch"))

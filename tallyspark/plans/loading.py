@@ -55,6 +55,16 @@ class LoadPlan:
             records = records.checkpoint()
         return cls(records, ledger, locations, parties, candidates, by_arrival, seen)
 
+    def persist_shared(self) -> None:
+        """Keep the frames every output of the batch reuses, instead of recomputing them per write."""
+        for name in ("files", "lines", "candidates_after"):
+            self.__dict__[name] = getattr(self, name).persist()
+
+    def release(self) -> None:
+        for name in ("files", "lines", "candidates_after"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     def _arrival(self) -> F.Column | None:
         return F.struct("modified_at", "path") if self.by_arrival else None
 

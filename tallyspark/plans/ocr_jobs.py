@@ -78,17 +78,22 @@ class OcrPlan:
 
     @cached_property
     def read_entries(self) -> DataFrame:
-        return validate.read_forms(self.entries)
+        return validate.read_forms(self.checked)
 
     @cached_property
     def form_findings(self) -> DataFrame:
-        return validate.validate_forms(self.entries)
+        return validate.validate_forms(self.checked)
 
     @cached_property
     def exported(self) -> DataFrame:
         return export.export_sheets(self.read_entries)
 
 
+    def persist_shared(self) -> None:
+        """Keep the checked entries, which every output reuses, instead of re-reading all responses per write."""
+        self.__dict__["checked"] = self.checked.persist()
+
+
 def _plan(spark: SparkSession, folder: str) -> OcrPlan:
     t = open_tables(spark, folder)
     return OcrPlan(t.ocr_responses, t.manifest, t.templates)
@@ -171,6 +176,7 @@ def _write_and_read(spark: SparkSession, folder: str, df: DataFrame) -> DataFram
 def validate_forms(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the validated entries and the per-form findings; returns the findings."""
     p = _plan(spark, folder)
+    p.persist_shared()
     out = new_work_folder(spark, "ocr-validation")
     _write_and_read(spark, f"{out}/entries", p.read_entries)
     return _write_and_read(spark, f"{out}/findings", p.form_findings)
@@ -179,6 +185,7 @@ def validate_forms(spark: SparkSession, folder: str) -> DataFrame:
 def read_ocr_forms(spark: SparkSession, folder: str) -> DataFrame:
     """Writes entries, mismatches, verdicts and repair suggestions; returns the entries."""
     p = _plan(spark, folder)
+    p.persist_shared()
     out = new_work_folder(spark, "ocr-forms")
     _write_and_read(spark, f"{out}/request_status", p.request_status)
     _write_and_read(spark, f"{out}/mismatches", validate.digit_word_mismatches(p.checked))
