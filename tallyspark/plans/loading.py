@@ -39,6 +39,7 @@ class LoadPlan:
         checkpoint: bool = False,
         by_arrival: bool = False,
         seen: DataFrame | None = None,
+        records_path: str | None = None,
     ) -> LoadPlan:
         """A load of `sheet_files`.
 
@@ -50,18 +51,22 @@ class LoadPlan:
         records = sheet_records(sheet_files)
         if by_arrival:
             records = records.join(sheet_files.select("path", "modified_at"), "path")
-        if checkpoint:
-            # Parse each file once and cut lineage before the batch's many outputs.
+        if records_path:
+            # Parse each file once into a table in the shared work folder: one
+            # pass, and the batch's many outputs read it without any lineage.
+            records.write.mode("overwrite").parquet(records_path)
+            records = records.sparkSession.read.parquet(records_path)
+        elif checkpoint:
             records = records.checkpoint()
         return cls(records, ledger, locations, parties, candidates, by_arrival, seen)
 
     def persist_shared(self) -> None:
         """Keep the frames every output of the batch reuses, instead of recomputing them per write."""
-        for name in ("files", "lines", "candidates_after"):
+        for name in ("files", "lines", "candidate_changes", "candidates_after"):
             self.__dict__[name] = getattr(self, name).persist()
 
     def release(self) -> None:
-        for name in ("files", "lines", "candidates_after"):
+        for name in ("files", "lines", "candidate_changes", "candidates_after"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 
