@@ -321,3 +321,35 @@ f AS (
   FROM ballot_stats s LEFT JOIN vs ON s.location_key = vs.location_key AND s.type = vs.election_type)
 SELECT * FROM f WHERE sum_mismatch OR over_turnout OR negative OR votes_mismatch
 """
+
+
+def _facet(level: str, where: str = "") -> str:
+    return f"SELECT '{level}' AS level, {_trim(level)} AS value FROM locations {where}"
+
+
+_DOMESTIC = "WHERE location_type = 'ในเขต'"
+
+CASCADING_FACETS_SQL = f"""
+WITH c AS (
+  {_facet('year', _DOMESTIC)} UNION ALL {_facet('province', _DOMESTIC)} UNION ALL {_facet('area', _DOMESTIC)}
+  UNION ALL {_facet('district')} UNION ALL {_facet('subdistrict')} UNION ALL {_facet('unit')}),
+d AS (SELECT DISTINCT level, value FROM c WHERE value IS NOT NULL AND value <> '' AND lower(value) <> 'nan')
+SELECT level, value, CAST(row_number() OVER (PARTITION BY level ORDER BY value) AS INTEGER) AS position FROM d
+"""
+
+_RATE_POINTS = f"""
+  SELECT r.*, c.area, c.lat, c.lon
+  FROM ({RATES_BY_PLACE_SQL}) r JOIN ({_COORDS}) c ON r.district = c.district AND r.subdistrict = c.subdistrict
+  WHERE c.lat IS NOT NULL AND c.lon IS NOT NULL
+"""
+
+MAP_CENTER_SQL = f"SELECT avg(lat) AS lat, avg(lon) AS lon FROM ({_RATE_POINTS}) p"
+
+GEO_JOIN_AUDIT_SQL = f"""
+WITH w AS ({WINNER_BY_PLACE_SQL}),
+m AS (SELECT w.*, c.lat, c.lon FROM w JOIN ({_COORDS}) c ON w.district = c.district AND w.subdistrict = c.subdistrict)
+SELECT 'raw' AS stage, CAST(COUNT(*) AS BIGINT) AS n_rows FROM ({PARTY_VOTES_BY_PLACE_SQL}) x
+UNION ALL SELECT 'winners', COUNT(*) FROM w
+UNION ALL SELECT 'merged', COUNT(*) FROM m
+UNION ALL SELECT 'final', COUNT(*) FROM m JOIN icons i ON m.party = i.party WHERE m.lat IS NOT NULL AND m.lon IS NOT NULL
+"""

@@ -40,6 +40,9 @@ PAIRS = [
     (dashboard.coverage_gaps, sql.COVERAGE_GAPS_SQL),
     (dashboard.store_integrity_audit, sql.STORE_INTEGRITY_AUDIT_SQL),
     (dashboard.ballot_arithmetic_audit, sql.BALLOT_ARITHMETIC_AUDIT_SQL),
+    (dashboard.cascading_facets, sql.CASCADING_FACETS_SQL),
+    (dashboard.map_center, sql.MAP_CENTER_SQL),
+    (dashboard.geo_join_audit, sql.GEO_JOIN_AUDIT_SQL),
 ]
 
 
