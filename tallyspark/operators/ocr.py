@@ -110,9 +110,16 @@ def ocr_request_status(routed: DataFrame, unwrapped: DataFrame) -> DataFrame:
     return per.select("form_id", "page_no", "attempts", state.alias("state"), "last_requested_at")
 
 
-def latest_page_text(unwrapped: DataFrame) -> DataFrame:
-    """Each page's text from its latest request with usable text (ties: the greater text)."""
+def latest_page_text(unwrapped: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each page's text from its latest request with usable text (ties: the greater text).
+
+    With `partitions`, responses are first hash-partitioned by form: the
+    per-page choice then needs no further shuffle, and every later per-form
+    step (templates, verdicts, sheets) finds its rows already together.
+    """
     usable = unwrapped.where(F.col("text").isNotNull())
+    if partitions:
+        usable = usable.repartition(partitions, "form_id")
     return usable.groupBy("form_id", "page_no").agg(F.max_by("text", F.struct("requested_at", "text")).alias("text"))
 
 
@@ -163,27 +170,41 @@ def cell_text(raw: Column) -> Column:
     return strip(t)
 
 
-_ROW = r"(?is)<tr\b[^>]*>.*?(?=<tr\b|</table\s*>|$)"
-_CELL = r"(?is)<td\b[^>]*>.*?(?=</td\s*>|<td\b|</tr\s*>|$)"
+def _pieces_after(text: Column, opening: str) -> Column:
+    """Pieces of `text` that follow each opening tag (`<tr`, `<td`), in document order."""
+    parts = F.split(text, rf"(?i)<{opening}\b", -1)
+    return F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
+
+
+def _after_open_tag(piece: Column) -> Column:
+    """A piece without the rest of its opening tag (attributes up to the first `>`)."""
+    return F.regexp_replace(piece, r"^[^>]*>", "")
 
 
 def extract_table_rows(split_pages: DataFrame) -> DataFrame:
-    """Score rows of each page: rows without a header cell, with enough cells and a line number first."""
+    """Score rows of each page: rows without a header cell, with enough cells and a line number first.
+
+    A row runs from its `<tr` to the next `<tr` or the end of the table; a
+    cell from its `<td` to its `</td>`, the next `<td` or the end of the row.
+    Splitting on the opening tags keeps the scan linear in the page length.
+    """
     rows = split_pages.select(
-        "form_id", "page_no", F.posexplode(F.regexp_extract_all(F.col("html"), F.lit(_ROW), 0)).alias("row_no", "row")
+        "form_id",
+        "page_no",
+        F.posexplode(_pieces_after(F.col("html"), "tr")).alias("row_no", "row"),
+    ).withColumn("row", F.regexp_replace(F.col("row"), r"(?is)</table\s*>.*$", ""))
+    cells = F.transform(
+        _pieces_after(F.col("row"), "td"), lambda c: F.regexp_replace(c, r"(?is)</td\s*>.*$|</tr\s*>.*$", "")
     )
-    cells = F.regexp_extract_all(F.col("row"), F.lit(_CELL), 0)
     parsed = rows.select(
         "form_id",
         "page_no",
         F.col("row_no").cast("int").alias("row_no"),
         F.col("row").rlike(r"(?i)<th\b").alias("has_th"),
-        F.transform(cells, lambda c: cell_text(F.regexp_replace(c, r"(?is)^<td\b[^>]*>", ""))).alias("cells"),
+        F.transform(cells, lambda c: cell_text(_after_open_tag(c))).alias("cells"),
         F.transform(
             cells,
-            lambda c: F.coalesce(
-                F.regexp_extract(c, r"(?is)^<td\b[^>]*?colspan\s*=\s*[\"']?(\d+)", 1).try_cast("int"), F.lit(1)
-            ),
+            lambda c: F.coalesce(F.regexp_extract(c, r"(?is)^[^>]*?colspan\s*=\s*[\"']?(\d+)", 1).try_cast("int"), F.lit(1)),
         ).alias("colspans"),
     )
     min_cells = F.when(form_type(F.col("form_id")) == labels.PARTY_LIST, F.lit(3)).otherwise(F.lit(4))

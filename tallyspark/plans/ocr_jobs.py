@@ -41,7 +41,12 @@ class OcrPlan:
     @cached_property
     def pages(self) -> DataFrame:
         """Each page's latest usable text, split; given `page_texts` (form_id, page_no, text) are used as they are."""
-        texts = self.page_texts if self.page_texts is not None else ocr.latest_page_text(self.unwrapped)
+        spark = self.templates.sparkSession
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if self.page_texts is not None:
+            texts = self.page_texts.repartition(n, "form_id")
+        else:
+            texts = ocr.latest_page_text(self.unwrapped, n)
         return ocr.split_ocr_pages(texts)
 
     @cached_property
@@ -90,8 +95,9 @@ class OcrPlan:
 
 
     def persist_shared(self) -> None:
-        """Keep the checked entries, which every output reuses, instead of re-reading all responses per write."""
-        self.__dict__["checked"] = self.checked.persist()
+        """Keep the frames every output reuses (pages, entries, checked entries) instead of recomputing them per write."""
+        for name in ("pages", "entries", "checked"):
+            self.__dict__[name] = getattr(self, name).persist()
 
 
 def _plan(spark: SparkSession, folder: str) -> OcrPlan:

@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from tallyspark import labels
 from tallyspark.functions.columns import base_name, remove_all, strip
+from tallyspark.sources.tables import spread
 
 
 def list_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +130,7 @@ def sheet_type(source_file: Column) -> Column:
 def sheet_records(sheet_files: DataFrame) -> DataFrame:
     """One row per discovered sheet: kind, type, decoded flag, header and data records."""
     disc = discover_sheets(sheet_files)
-    decoded = decode_sheets(sheet_files.where(F.col("path").endswith(".csv")))
+    decoded = decode_sheets(spread(sheet_files.where(F.col("path").endswith(".csv")), "path"))
     recs = decoded.select("path", F.col("text").isNotNull().alias("decodable"), csv_records("text").alias("records"))
     return disc.join(recs, "path").select(
         "path",

@@ -42,3 +42,17 @@ class Tables:
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition `df` by `keys` when it has fewer partitions than the cluster has cores.
+
+    Small inputs (a few files, one row group each) arrive as one or two
+    partitions; CPU-heavy per-row work on them (parsing files, OCR text)
+    would otherwise run in one task. Large inputs already have many splits
+    and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
