@@ -95,14 +95,19 @@ def publish_sheets(manifest: DataFrame, exported: DataFrame) -> DataFrame:
     )
 
 
-def forms_to_sheets(manifest: DataFrame, exported: DataFrame) -> DataFrame:
-    """Expected and exported sheets together: unit, name, found and content (NULL when missing)."""
-    expected = expected_sheets(manifest)
-    made = exported.select(unit_of_form(F.col("form_id")).alias("made_unit"), "source_file", "content")
-    j = expected.join(made, "source_file", "full_outer")
-    return j.select(
-        F.coalesce(F.col("unit_id"), F.col("made_unit")).alias("unit_id"),
-        "source_file",
-        F.col("content").isNotNull().alias("found"),
-        "content",
+def forms_to_sheets(manifest: DataFrame, form_ids: DataFrame, exported: DataFrame) -> DataFrame:
+    """Expected sheets with whether they were exported and their content (NULL when missing).
+
+    Expected: every manifest unit times two ballot types and two kinds, and
+    both kinds of every form that has OCR responses (`form_ids`).
+    """
+    kinds = F.array(*[F.lit(k) for k in labels.SHEET_KINDS])
+    per_kind = form_ids.select("form_id").distinct().select("form_id", F.explode(kinds).alias("kind"))
+    of_forms = per_kind.select(
+        unit_of_form(F.col("form_id")).alias("unit_id"),
+        F.concat(F.col("form_id"), F.lit("_"), F.col("kind"), F.lit(".csv")).alias("source_file"),
     )
+    expected = expected_sheets(manifest).unionByName(of_forms).dropDuplicates(["source_file"])
+    made = exported.select("source_file", "content")
+    j = expected.join(made, "source_file", "left")
+    return j.select("unit_id", "source_file", F.col("content").isNotNull().alias("found"), "content")

@@ -272,8 +272,13 @@ def fill_templates(split_pages: DataFrame, templates: DataFrame, check_items: Da
     score_rows = forms.join(F.broadcast(score_t), ["election_type", "t_province", "t_area"]).select(
         "form_id", F.lit(labels.SCORES).alias("section"), "item_no", "label", "party"
     )
+    # A check line's number run without any digit (only commas) reads as empty text.
     check_read = check_items.select(
-        "form_id", F.lit(labels.CHECK).alias("section"), "item_no", F.col("digit").cast("string").alias("r_digit"), F.col("word").alias("r_word")
+        "form_id",
+        F.lit(labels.CHECK).alias("section"),
+        "item_no",
+        F.coalesce(F.col("digit").cast("string"), F.lit("")).alias("r_digit"),
+        F.col("word").alias("r_word"),
     )
     last = scores.groupBy("form_id", "item_no").agg(F.max_by(F.struct("digit_text", "word"), F.struct("page_no", "row_no")).alias("r"))
     score_read = last.select("form_id", F.lit(labels.SCORES).alias("section"), "item_no", F.col("r.digit_text").alias("r_digit"), F.col("r.word").alias("r_word"))

@@ -233,7 +233,7 @@ def ocr_forms_to_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Exports found sheets into a district/subdistrict tree and lists every expected sheet."""
     p = _plan(spark, folder)
     out = new_work_folder(spark, "ocr-sheets")
-    report = _write_and_read(spark, f"{out}/_index", export.forms_to_sheets(p.manifest, p.exported))
+    report = _write_and_read(spark, f"{out}/_index", export.forms_to_sheets(p.manifest, p.ocr_responses, p.exported))
     found = report.where("found").withColumn("target_path", export.target_path(F.col("unit_id"), F.col("source_file")))
     write_text_files(found, out).count()
     return report

@@ -23,7 +23,7 @@ def spark():
     s = build_session(
         "local[4]",
         shuffle_partitions=8,
-        extra={"spark.ui.showConsoleProgress": "false", "spark.sql.shuffle.partitions": "8"},
+        extra={"spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"},
     )
     # Local runs have no shared checkpoint folder configured, so tests set one.
     if not s.sparkContext.getCheckpointDir():

@@ -146,3 +146,32 @@ def test_words_to_number_rejects_malformed(spark):
     cases = {"เอ็ด": None, "ล้าน": None, "สิบสิบ": None, "ร้อยสิบเอ็ด": 111, "หนึ่งล้านเอ็ด": 1000001, "": None, "abc": None}
     df = spark.createDataFrame([(k,) for k in cases], "w string").select("w", words_to_number("w").alias("v"))
     assert {r.w: r.v for r in df.collect()} == cases
+
+
+def test_exported_sheets_load_back_as_counts(spark):
+    from tallyspark.operators import export
+    from tallyspark.plans.loading import LoadPlan
+
+    p = _plan(spark)
+    entries = p.read_entries
+    # The two rendered sheets are tiny; loading them starts from their text.
+    sheets = [(r.source_file, r.content) for r in export.export_sheets(entries).collect()]
+    files = spark.createDataFrame(
+        [(f"/exported/{name}", len(text.encode()), T, bytearray(text.encode())) for name, text in sheets],
+        "path string, size long, modified_at timestamp, content binary",
+    )
+    empty = {
+        "ledger": "filename string, processed_at timestamp",
+        "locations": "lid string, year string, province string, area string, unit string, location_type string, district string, subdistrict string",
+        "parties": "pid long, name string",
+        "candidates": "cid string, candidate_number int, name string, party_number long",
+    }
+    tables = {k: spark.createDataFrame([], v) for k, v in empty.items()}
+    plan = LoadPlan.from_files(files, tables["ledger"], tables["locations"], tables["parties"], tables["candidates"])
+    digits = {(r.section, r.item_no): r.digit for r in entries.collect()}
+    votes = {r.party_key: r.votes_received for r in plan.votes.collect()}
+    assert votes == {n: digits[(labels.SCORES, n)] or 0 for n in range(1, 6)}
+    stats = plan.ballot_stats.collect()
+    assert len(stats) == 1
+    assert (stats[0].total_voters, stats[0].voters_turnout) == (digits[(labels.CHECK, 1)], digits[(labels.CHECK, 2)])
+    assert {r.status for r in plan.status.collect()} == {"loaded"}
