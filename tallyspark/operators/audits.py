@@ -226,3 +226,28 @@ def duplicate_unit_sheets(ballot_stats: DataFrame, votes: DataFrame) -> DataFram
         (F.count_distinct("fp") == 1).alias("same_counts"),
     )
     return per.where(F.col("n_files") >= 2)
+
+
+def unit_vote_shares(votes: DataFrame, locations: DataFrame, parties: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each contestant's share of every stored unit's votes, per ballot type.
+
+    Facts are first reduced to one row per (unit, type, contestant key), so a
+    unit's share window holds at most its contestants however many sheets it has.
+    """
+    facts = votes.join(locations.select(F.col("lid").alias("location_key")), "location_key", "left_semi")
+    key = F.when(F.col("election_type") == labels.PARTY_LIST, F.col("party_key").cast("string")).otherwise(F.col("candidate_key"))
+    per = facts.groupBy("location_key", "election_type", key.alias("key")).agg(F.sum("votes_received").alias("votes"))
+    names = F.broadcast(parties.select(F.col("pid").cast("string").alias("key"), F.col("name").alias("party_name")))
+    cands = candidates.select(F.col("cid").alias("key"), F.col("name").alias("candidate_name"))
+    named = per.join(names, "key", "left").join(cands, "key", "left")
+    contestant = F.when(F.col("election_type") == labels.PARTY_LIST, F.col("party_name")).otherwise(F.col("candidate_name"))
+    unit = Window.partitionBy("location_key", "election_type")
+    total = F.sum("votes").over(unit)
+    return named.select(
+        "location_key",
+        "election_type",
+        "key",
+        contestant.alias("contestant"),
+        F.col("votes").cast("bigint").alias("votes"),
+        F.when(total != 0, F.col("votes") / total).alias("share"),
+    )

@@ -274,3 +274,8 @@ def recount_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.candidate_name_clusters(open_tables(spark, folder).candidates)
+
+
+def unit_vote_shares(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return audits.unit_vote_shares(t.votes, t.locations, t.parties, t.candidates)

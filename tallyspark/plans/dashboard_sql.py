@@ -353,3 +353,17 @@ UNION ALL SELECT 'winners', COUNT(*) FROM w
 UNION ALL SELECT 'merged', COUNT(*) FROM m
 UNION ALL SELECT 'final', COUNT(*) FROM m JOIN icons i ON m.party = i.party WHERE m.lat IS NOT NULL AND m.lon IS NOT NULL
 """
+
+UNIT_VOTE_SHARES_SQL = f"""
+WITH f AS (
+  SELECT v.location_key, v.election_type,
+         CASE WHEN v.election_type = {_PL} THEN CAST(v.party_key AS VARCHAR) ELSE v.candidate_key END AS key, v.votes_received
+  FROM votes v WHERE v.location_key IN (SELECT lid FROM locations)),
+p AS (SELECT location_key, election_type, key, SUM(votes_received) AS votes FROM f GROUP BY 1, 2, 3)
+SELECT p.location_key, p.election_type, p.key,
+       CASE WHEN p.election_type = {_PL} THEN pa.name ELSE c.name END AS contestant,
+       CAST(p.votes AS BIGINT) AS votes,
+       CASE WHEN SUM(p.votes) OVER w <> 0 THEN CAST(p.votes AS DOUBLE) / CAST(SUM(p.votes) OVER w AS DOUBLE) END AS share
+FROM p LEFT JOIN parties pa ON p.key = CAST(pa.pid AS VARCHAR) LEFT JOIN candidates c ON p.key = c.cid
+WINDOW w AS (PARTITION BY p.location_key, p.election_type)
+"""

@@ -43,6 +43,7 @@ PAIRS = [
     (dashboard.cascading_facets, sql.CASCADING_FACETS_SQL),
     (dashboard.map_center, sql.MAP_CENTER_SQL),
     (dashboard.geo_join_audit, sql.GEO_JOIN_AUDIT_SQL),
+    (dashboard.unit_vote_shares, sql.UNIT_VOTE_SHARES_SQL),
 ]
 
 
