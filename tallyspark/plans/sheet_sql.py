@@ -55,3 +55,16 @@ c AS (SELECT unit_id, election_type, max(path) AS path FROM t GROUP BY 1, 2)
 SELECT unit_id || '_' || election_type AS form_id, unit_id, election_type, path, CAST(page_no AS INTEGER) AS page_no
 FROM c, unnest(CASE WHEN election_type = 'แบบบัญชีรายชื่อ' THEN [1, 2, 3] ELSE [1] END) AS u(page_no)
 """
+
+OCR_REQUEST_STATUS_SQL = f"""
+WITH r AS ({ROUTE_DOCUMENTS_SQL}),
+a AS (
+  SELECT form_id, page_no, COUNT(*) AS attempts,
+         bool_or(status = 200 AND body IS NOT NULL AND json_valid(body)) AS usable, max(requested_at) AS last_requested_at
+  FROM ocr_responses GROUP BY 1, 2),
+p AS (SELECT form_id, page_no FROM r UNION SELECT form_id, page_no FROM a)
+SELECT p.form_id, p.page_no, CAST(COALESCE(a.attempts, 0) AS BIGINT) AS attempts,
+       CASE WHEN a.usable THEN 'ok' WHEN a.attempts > 0 THEN 'failed' ELSE 'missing' END AS state,
+       a.last_requested_at
+FROM p LEFT JOIN a ON p.form_id = a.form_id AND p.page_no = a.page_no
+"""

@@ -14,6 +14,7 @@ PAIRS = [
     (sheet_jobs.skip_processed_files, sql.SKIP_PROCESSED_FILES_SQL),
     (sheet_jobs.parse_sheet_names, sql.PARSE_SHEET_NAMES_SQL),
     (ocr_jobs.route_documents, sql.ROUTE_DOCUMENTS_SQL),
+    (ocr_jobs.ocr_request_status, sql.OCR_REQUEST_STATUS_SQL),
 ]
 
 
