@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyspark.functions.columns import col_of, strip, thai_to_ascii_digits
+from tallyspark.functions.columns import col_of, let, strip, thai_to_ascii_digits
 
 # A decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.
@@ -19,21 +19,21 @@ def normalized_number_text(c: str | Column) -> Column:
     return F.regexp_replace(t, r"(?<=[0-9])_(?=[0-9])", "")
 
 
-def is_count_text(c: str | Column) -> Column:
-    return F.coalesce(normalized_number_text(c).rlike(_DECIMAL), F.lit(False))
+def _count_of(t: Column) -> Column:
+    """(is a count, value) of an already normalised text."""
+    d = t.try_cast("double")
+    ok = F.coalesce(t.rlike(_DECIMAL), F.lit(False)) & d.isNotNull() & (F.abs(d) < F.lit(_TWO_POW_63))
+    return F.struct(ok.alias("ok"), F.when(ok, d.cast("bigint")).otherwise(F.lit(0).cast("bigint")).alias("count"))
 
 
 def coerce_count(c: str | Column) -> Column:
     """Whole count truncated toward zero; NULL, empty, junk and out-of-range values give 0."""
-    d = normalized_number_text(c).try_cast("double")
-    finite = d.isNotNull() & (F.abs(d) < F.lit(_TWO_POW_63))
-    return F.when(is_count_text(c) & finite, d.cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    return let(normalized_number_text(c), _count_of)["count"]
 
 
 def count_was_coerced(c: str | Column) -> Column:
     """True when the value fell back to 0 because it was NULL, empty or not a number."""
-    t = normalized_number_text(c).try_cast("double")
-    return ~(is_count_text(c) & t.isNotNull() & (F.abs(t) < F.lit(_TWO_POW_63)))
+    return ~let(normalized_number_text(c), _count_of)["ok"]
 
 
 def parse_integer(c: str | Column) -> Column:

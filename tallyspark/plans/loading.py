@@ -60,6 +60,23 @@ class LoadPlan:
             records = records.checkpoint()
         return cls(records, ledger, locations, parties, candidates, by_arrival, seen)
 
+    def materialize(self, folder: str) -> LoadPlan:
+        """Write the frames every output reuses to tables under `folder` and read them back.
+
+        Each output then plans against a few written tables instead of
+        repeating the whole derivation of files, lines and candidates, which
+        keeps plans small and cuts lineage before the batch's many writes.
+        """
+        spark = self.records.sparkSession
+        for name in ("records", "files", "lines", "candidate_changes"):
+            getattr(self, name).write.mode("overwrite").parquet(f"{folder}/{name}")
+            self.__dict__[name] = spark.read.parquet(f"{folder}/{name}")
+            if name == "records":
+                # Later frames must derive from the written records.
+                for derived in ("discovered", "pending", "failed", "files"):
+                    self.__dict__.pop(derived, None)
+        return self
+
     def persist_shared(self) -> None:
         """Keep the frames every output of the batch reuses, instead of recomputing them per write."""
         for name in ("files", "lines", "candidate_changes", "candidates_after"):

@@ -94,11 +94,23 @@ class OcrPlan:
         return export.export_sheets(self.read_entries)
 
 
+    def materialize(self, folder: str) -> OcrPlan:
+        """Write the checked entries, which every output reuses, under `folder` and read them back."""
+        spark = self.templates.sparkSession
+        self.checked.write.mode("overwrite").parquet(f"{folder}/checked")
+        self.__dict__["checked"] = spark.read.parquet(f"{folder}/checked")
+        return self
+
     def persist_shared(self) -> None:
         """Keep the frames every output reuses (pages, entries, checked entries) instead of recomputing them per write."""
         for name in ("pages", "entries", "checked"):
             self.__dict__[name] = getattr(self, name).persist()
 
+    def release(self) -> None:
+        for name in ("pages", "entries", "checked"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
 
 def _plan(spark: SparkSession, folder: str) -> OcrPlan:
     t = open_tables(spark, folder)
@@ -181,18 +193,16 @@ def _write_and_read(spark: SparkSession, folder: str, df: DataFrame) -> DataFram
 
 def validate_forms(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the validated entries and the per-form findings; returns the findings."""
-    p = _plan(spark, folder)
-    p.persist_shared()
     out = new_work_folder(spark, "ocr-validation")
+    p = _plan(spark, folder).materialize(f"{out}/_work")
     _write_and_read(spark, f"{out}/entries", p.read_entries)
     return _write_and_read(spark, f"{out}/findings", p.form_findings)
 
 
 def read_ocr_forms(spark: SparkSession, folder: str) -> DataFrame:
     """Writes entries, mismatches, verdicts and repair suggestions; returns the entries."""
-    p = _plan(spark, folder)
-    p.persist_shared()
     out = new_work_folder(spark, "ocr-forms")
+    p = _plan(spark, folder).materialize(f"{out}/_work")
     _write_and_read(spark, f"{out}/request_status", p.request_status)
     _write_and_read(spark, f"{out}/mismatches", validate.digit_word_mismatches(p.checked))
     _write_and_read(spark, f"{out}/verdicts", p.form_findings)

@@ -22,8 +22,10 @@ from tallyspark.sources.tables import open_tables
 
 
 def _plan(spark: SparkSession, folder: str) -> LoadPlan:
+    """The load the folder's sheets would make, with its shared frames written to a fresh work folder."""
     t = open_tables(spark, folder)
-    return LoadPlan.from_files(t.sheet_files, t.ledger, t.locations, t.parties, t.candidates)
+    plan = LoadPlan.from_files(t.sheet_files, t.ledger, t.locations, t.parties, t.candidates)
+    return plan.materialize(new_work_folder(spark, "load-plan"))
 
 
 def discover_sheets(spark: SparkSession, folder: str) -> DataFrame:

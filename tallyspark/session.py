@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Finished queries' plans are kept for status reporting; keep only recent ones.
+    "spark.sql.ui.retainedExecutions": "50",
 }
 
 

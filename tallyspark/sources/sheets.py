@@ -19,7 +19,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
 from tallyspark import labels
-from tallyspark.functions.columns import base_name, remove_all, strip
+from tallyspark.functions.columns import base_name, let, remove_all, strip
 from tallyspark.sources.tables import spread
 
 
@@ -56,7 +56,11 @@ def parse_sheet_names(discovered: DataFrame, year: str = labels.DEFAULT_YEAR) ->
     `suspect`, since their fields land in the wrong places.
     """
     stem = F.regexp_replace(F.col("source_file"), r"\.csv$", "")
-    parts = F.split(stem, "_", -1)
+    fields = let(F.split(stem, "_", -1), lambda parts: _name_fields(parts, year))
+    return discovered.select("path", "source_file", fields.alias("__f")).select("path", "source_file", "__f.*")
+
+
+def _name_fields(parts: Column, year: str) -> Column:
     n = F.size(parts)
 
     def part(i: int) -> Column:
@@ -81,9 +85,7 @@ def parse_sheet_names(discovered: DataFrame, year: str = labels.DEFAULT_YEAR) ->
         "year": F.lit(year),
     }
     cols = [F.when(ok, expr).alias(name) for name, expr in fields.items()]
-    return discovered.select(
-        "path", "source_file", ok.alias("ok"), *cols, (ok & ~outside & (n < 7)).alias("suspect")
-    )
+    return F.struct(ok.alias("ok"), *cols, (ok & ~outside & (n < 7)).alias("suspect"))
 
 
 def decode_sheets(sheet_files: DataFrame) -> DataFrame:
