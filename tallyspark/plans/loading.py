@@ -18,7 +18,7 @@ from tallyspark.sources.sheets import sheet_lines, sheet_records
 
 @dataclass
 class LoadPlan:
-    """Derived frames of one load; `records` may be checkpointed by the caller."""
+    """Derived frames of one load, all from the same parsed sheet records."""
 
     records: DataFrame
     ledger: DataFrame
@@ -36,7 +36,6 @@ class LoadPlan:
         locations,
         parties,
         candidates,
-        checkpoint: bool = False,
         by_arrival: bool = False,
         seen: DataFrame | None = None,
         records_path: str | None = None,
@@ -56,8 +55,6 @@ class LoadPlan:
             # pass, and the batch's many outputs read it without any lineage.
             records.write.mode("overwrite").parquet(records_path)
             records = records.sparkSession.read.parquet(records_path)
-        elif checkpoint:
-            records = records.checkpoint()
         return cls(records, ledger, locations, parties, candidates, by_arrival, seen)
 
     def materialize(self, folder: str) -> LoadPlan:

@@ -101,16 +101,6 @@ class OcrPlan:
         self.__dict__["checked"] = spark.read.parquet(f"{folder}/checked")
         return self
 
-    def persist_shared(self) -> None:
-        """Keep the frames every output reuses (pages, entries, checked entries) instead of recomputing them per write."""
-        for name in ("pages", "entries", "checked"):
-            self.__dict__[name] = getattr(self, name).persist()
-
-    def release(self) -> None:
-        for name in ("pages", "entries", "checked"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
-
 
 def _plan(spark: SparkSession, folder: str) -> OcrPlan:
     t = open_tables(spark, folder)
