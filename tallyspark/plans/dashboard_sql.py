@@ -367,3 +367,9 @@ SELECT p.location_key, p.election_type, p.key,
 FROM p LEFT JOIN parties pa ON p.key = CAST(pa.pid AS VARCHAR) LEFT JOIN candidates c ON p.key = c.cid
 WINDOW w AS (PARTITION BY p.location_key, p.election_type)
 """
+
+WINNING_PARTIES_WITHOUT_ICON_SQL = f"""
+SELECT DISTINCT w.party
+FROM ({WINNER_BY_PLACE_SQL}) w JOIN ({_COORDS}) c ON w.district = c.district AND w.subdistrict = c.subdistrict
+WHERE w.party NOT IN (SELECT party FROM icons WHERE content IS NOT NULL)
+"""

@@ -44,6 +44,7 @@ PAIRS = [
     (dashboard.map_center, sql.MAP_CENTER_SQL),
     (dashboard.geo_join_audit, sql.GEO_JOIN_AUDIT_SQL),
     (dashboard.unit_vote_shares, sql.UNIT_VOTE_SHARES_SQL),
+    (dashboard.winning_parties_without_icon, sql.WINNING_PARTIES_WITHOUT_ICON_SQL),
 ]
 
 
