@@ -6,8 +6,7 @@ comparing every pair of names, each name emits its deletion neighbourhood
 (every string left after deleting up to two characters): two strings within
 two edits always share such a string, so an equi-join on (number, variant)
 finds every candidate pair, which is then verified with `levenshtein`.
-Connected components come from min-label propagation, with lineage cut by a
-reliable checkpoint every round.
+Clusters are the connected components of the verified links.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.session import work_root
+from tallyspark.operators.components import connected_components
 
 
 def _deletions(s: str) -> str:
@@ -50,32 +49,13 @@ def name_links(candidates: DataFrame, max_edits: int = 2) -> tuple[DataFrame, Da
     return groups, edges
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest vertex id of each vertex's component, by min-label propagation.
-
-    `vertices` has column `id`; `edges` has columns `a`, `b` (undirected).
-    """
-    spark = vertices.sparkSession
-    work_root(spark)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    labels = vertices.select(F.col("id"), F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels, both["a"] == labels["id"]).select(F.col("b").alias("id"), "label")
-        new = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def candidate_name_clusters(candidates: DataFrame, max_edits: int = 2) -> DataFrame:
     """Each candidate's cluster (smallest cid in its component) and the cluster's size."""
     groups, edges = name_links(candidates, max_edits)
-    comp = connected_components(groups.select(F.col("gid").alias("id")), edges)
+    comp = connected_components(edges)
     nodes = candidates.select("cid", "candidate_number", F.regexp_replace("name", r"(?U)\s", "").alias("key"))
-    tagged = nodes.join(groups, ["candidate_number", "key"]).join(comp, F.col("gid") == comp["id"]).select(
-        "cid", F.col("label").alias("cluster_id")
+    tagged = nodes.join(groups, ["candidate_number", "key"]).join(comp, F.col("gid") == comp["id"], "left").select(
+        "cid", F.coalesce("component", "gid").alias("cluster_id")
     )
     sizes = tagged.groupBy("cluster_id").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
     return tagged.join(sizes, "cluster_id").select("cid", "cluster_id", "cluster_size")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -47,6 +47,8 @@ def work_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="tallyspark-"))
     return sc.getCheckpointDir().rstrip("/")
 
@@ -54,3 +56,14 @@ def work_root(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the work root for one run."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written once as Parquet under the work root and read back.
+
+    Later uses read the files instead of computing `df` again, also after an
+    executor is lost.
+    """
+    folder = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
