@@ -31,7 +31,6 @@ CELLS = 1 << 20
 _CHUNKS = 64
 #: Postings shared by more groups than this are linked through their first group only.
 PAIRED = 24
-_WORDS = 8
 
 
 def ngram_counts(docs: DataFrame, width: int) -> np.ndarray:
@@ -89,7 +88,8 @@ def prefix_sets(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -
                 two.append(int(mix(own).sum(dtype=np.uint64).view(np.int64)))
                 first = np.lexsort((own, counts[own >> np.uint64(44)]))[: size - -(-percent * size // 100) + 1] if size else []
                 prefix.append(own[first].view(np.int64))
-                odd = np.bincount((own & np.uint64(64 * _WORDS - 1)).astype(np.int64), minlength=64 * _WORDS) & 1
+                cells = max(512, 1 << (size // 4).bit_length())
+                odd = np.bincount((own & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
                 bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(prefix, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
@@ -121,7 +121,12 @@ def candidate_links(classes: DataFrame, percent: int) -> DataFrame:
     near_size = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
     pairs = seldom.withColumnRenamed("group", "a").join(other, "gram").where((F.col("a") < F.col("b")) & near_size).select("a", "b", "n", "m").distinct()
     side = lambda name: groups.select(F.col("group").alias(name), F.col("bits").alias(f"{name}_bits"))
-    apart = F.expr(f"aggregate(sequence(0, {_WORDS - 1}), 0, (s, k) -> s + bit_count(a_bits[k] ^ b_bits[k]))")
+    # The halves of the longer array, combined, are what the set would have at the shorter length.
+    apart = F.expr("""
+        aggregate(sequence(0, least(size(a_bits), size(b_bits)) - 1), 0, (s, k) -> s + bit_count(
+            a_bits[k] ^ b_bits[k]
+            ^ if(size(a_bits) > size(b_bits), a_bits[k + size(b_bits)], 0L)
+            ^ if(size(b_bits) > size(a_bits), b_bits[k + size(a_bits)], 0L)))""")
     most = (F.col("n") + F.col("m")) * (100 - percent) / (100 + percent)
     fit = pairs.join(side("a"), "a").join(side("b"), "b").where(F.coalesce(apart <= most, F.lit(True))).select("a", "b")
     return fit.unionByName(often).unionByName(within)
