@@ -100,18 +100,17 @@ def prefix_sets(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema)
 
 
-def candidate_links(classes: DataFrame, percent: int) -> DataFrame:
-    """Links `a`, `b` between classes (`id`, `n`, `prefix`, `bits`) that hold together every similar pair."""
-    groups = classes.groupBy("n", F.xxhash64("prefix").alias("same")).agg(
-        F.min("id").alias("group"), F.count(F.lit(1)).alias("members"), F.min("prefix").alias("prefix"), F.min("bits").alias("bits")
-    )
+def candidate_links(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Links `a`, `b` that hold together every similar pair of classes.
+
+    `sets` comes from `prefix_sets`. `classes` names each distinct set by one
+    of its documents, `id`, with `n` and `same`, a hash of its prefix.
+    """
+    named = classes.groupBy("n", "same").agg(F.min("id").alias("group"), F.count(F.lit(1)).alias("members"))
+    within = classes.join(named.where(F.col("members") > 1), ["n", "same"]).select(F.col("group").alias("a"), F.col("id").alias("b"))
     # Members of a group may differ in other n-grams; only a group of one has bits to go by.
-    groups = written(groups.withColumn("bits", F.when(F.col("members") == 1, F.col("bits"))), "ngram-groups")
-    within = (
-        classes.select("id", "n", F.xxhash64("prefix").alias("same"))
-        .join(groups.where(F.col("members") > 1).select("n", F.xxhash64("prefix").alias("same"), "group"), ["n", "same"])
-        .select(F.col("group").alias("a"), F.col("id").alias("b"))
-    )
+    bits = F.when(F.col("members") == 1, F.col("bits")).alias("bits")
+    groups = written(sets.join(named.drop("n", "same"), F.col("doc_id") == F.col("group")).select("group", "n", "prefix", bits), "ngram-groups")
     postings = groups.select("group", "n", F.explode("prefix").alias("gram"))
     shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("groups"), F.min("group").alias("first")).where(F.col("groups") > 1)
     postings = written(postings.join(shared, "gram"), "ngram-postings")
@@ -145,11 +144,11 @@ def ngram_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT
     sets = written(prefix_sets(docs, ngram_counts(docs, width), width, percent), "ngram-sets")
     classes = (
         sets.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
-        .groupBy("n", "one", "two")
-        .agg(F.min("doc_id").alias("id"), F.min("prefix").alias("prefix"), F.min("bits").alias("bits"))
+        .groupBy("n", "one", "two", F.xxhash64("prefix").alias("same"))
+        .agg(F.min("doc_id").alias("id"))
     )
     classes = written(classes, "ngram-classes")
-    families = connected_components(candidate_links(classes, percent)).withColumnRenamed("component", "family")
+    families = connected_components(candidate_links(sets, classes, percent)).withColumnRenamed("component", "family")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
