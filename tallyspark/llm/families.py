@@ -9,11 +9,15 @@ no task holds a whole family.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.words import shingles
 from tallyspark.operators.components import connected_components
 from tallyspark.session import written
 
@@ -106,3 +110,17 @@ def similar_components(members: DataFrame, percent: int) -> DataFrame:
         .applyInPandas(_linker(percent), "a long, b long")
     )
     return connected_components(links.unionByName(late))
+
+
+def verified_components(docs: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
+    """Components `id`, `component` of the candidate links `a`, `b` that hold on the whole texts of `docs`."""
+    families = connected_components(candidates).withColumnRenamed("component", "family")
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items = [own.tobytes() for own in shingles(batch.column("text"), width)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("family"), pa.array(items, pa.binary())], ["id", "family", "items"])
+
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(families, "id").select("id", "family", "text")
+    members = written(texts.mapInArrow(whole, "id long, family long, items binary").where(F.length("items") > 0), "set-members")
+    return similar_components(members, percent)

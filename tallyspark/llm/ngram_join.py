@@ -9,26 +9,21 @@ on their whole sets. Nothing is approximate but hashing n-grams to 64 bits.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.families import similar_components
-from tallyspark.llm.words import mix, shingles
-from tallyspark.operators.components import connected_components
+from tallyspark.llm.families import verified_components
+from tallyspark.llm.words import mix, shingles, summed_counts
 from tallyspark.session import written
 from tallyspark.sources.tables import read_table
 
 WIDTH = 3
 PERCENT = 90
 CELLS = 1 << 20
-_CHUNKS = 64
 #: Postings shared by more groups than this are linked through their first group only.
 PAIRED = 24
 
@@ -40,33 +35,16 @@ def ngram_counts(docs: DataFrame, width: int) -> np.ndarray:
     several n-grams share cost speed, never links.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(CELLS, np.int64)
-        for batch in batches:
-            some = []
-            for own in shingles(batch.column("text"), width):
-                some.append((own >> np.uint64(44)).astype(np.int64))
-                if len(some) == 1000:
-                    held += np.bincount(np.concatenate(some), minlength=CELLS)
-                    some = []
-            if some:
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        held, some = np.zeros(CELLS, np.int64), []
+        for own in shingles(batch.column("text"), width):
+            some.append((own >> np.uint64(44)).astype(np.int64))
+            if len(some) == 1000:
                 held += np.bincount(np.concatenate(some), minlength=CELLS)
-        task = TaskContext.get().partitionId()
-        yield pa.RecordBatch.from_pydict(
-            {"chunk": pa.array(range(_CHUNKS), pa.int32()), "task": pa.array([task] * _CHUNKS, pa.int32()), "held": [p.tobytes() for p in held.reshape(_CHUNKS, -1)]}
-        )
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(b, np.int64) for b in rows["held"])
-        return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "task": [0], "held": [total.tobytes()]})
+                some = []
+        return held + np.bincount(np.concatenate(some), minlength=CELLS) if some else held
 
-    schema = "chunk int, task int, held binary"
-    parts = docs.select("text").mapInArrow(count, schema)
-    # Summed in two steps, so that no task adds up more than the root of the number of tasks.
-    root = math.isqrt(docs.rdd.getNumPartitions()) + 1
-    parts = parts.withColumn("task", F.col("task") % root).groupBy("chunk", "task").applyInPandas(add, schema)
-    total = parts.groupBy("chunk").applyInPandas(add, schema).toPandas().sort_values("chunk")
-    return np.concatenate([np.frombuffer(b, np.int64) for b in total["held"]]) if len(total) else np.zeros(CELLS, np.int64)
+    return summed_counts(docs.select("text"), count, CELLS)
 
 
 def prefix_sets(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
@@ -148,16 +126,7 @@ def ngram_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT
         .agg(F.min("doc_id").alias("id"))
     )
     classes = written(classes, "ngram-classes")
-    families = connected_components(candidate_links(sets, classes, percent)).withColumnRenamed("component", "family")
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            items = [own.tobytes() for own in shingles(batch.column("text"), width)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("family"), pa.array(items, pa.binary())], ["id", "family", "items"])
-
-    texts = docs.withColumnRenamed("doc_id", "id").join(families, "id").select("id", "family", "text")
-    members = written(texts.mapInArrow(whole, "id long, family long, items binary").where(F.length("items") > 0), "ngram-members")
-    linked = similar_components(members, percent)
+    linked = verified_components(docs, candidate_links(sets, classes, percent), width, percent)
     named = classes.select("n", "one", "two", "id").join(linked, "id", "left").select("n", "one", "two", F.coalesce("component", "id").alias("component"))
     found = sets.select("doc_id", "n", "one", "two").join(named, ["n", "one", "two"], "left")
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))

@@ -1,8 +1,8 @@
 """Length buckets with the least padding, and token-budget batches inside them.
 
 The histogram of all lengths decides the bucket boundaries: dynamic
-programming finds the ones that pad least. Documents then fill batches of one
-bucket in hash-random order, as many as fit the budget at the bucket's length.
+programming finds the ones that pad least. The documents of a bucket are then
+dealt, in hash-random order, to as few batches as hold them within the budget.
 """
 
 from __future__ import annotations
@@ -90,15 +90,18 @@ def token_batches(docs: DataFrame, length: Column, buckets: int = BUCKETS, budge
         keyed(light)
         .groupBy("bucket", "slice")
         .agg(F.count(F.lit(1)).alias("n"))
-        .select("bucket", "slice", (F.sum("n").over(ahead) - F.col("n")).alias("start"))
+        .select("bucket", "slice", (F.sum("n").over(ahead) - F.col("n")).alias("start"), F.sum("n").over(Window.partitionBy("bucket")).alias("total"))
     )
     per_batch = F.greatest(F.lit(1), F.expr(f"{budget} div greatest(bucket, 1)"))
     position = F.col("start") + F.row_number().over(Window.partitionBy("bucket", "slice").orderBy("place", "length")) - 1
     return (
         keyed(rows)
         .join(starts, ["bucket", "slice"])
-        .withColumn("position", position)
-        .select("doc.*", "length", "bucket", F.floor(F.col("position") / per_batch).alias("batch"), (F.col("position") % per_batch).alias("slot"))
+        .select("doc.*", "length", "bucket", position.alias("position"), F.ceil(F.col("total") / per_batch).alias("batches"))
+        # Dealt in turn, so that copies of a document, which follow each other, go to different batches.
+        .withColumn("batch", F.col("position") % F.col("batches"))
+        .withColumn("slot", F.expr("position div batches"))
+        .drop("position", "batches")
     )
 
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: ASCII space, tab, line feed, vertical tab, form feed and carriage return part words.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_CHUNKS = 64
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -105,3 +109,30 @@ def shingles(column: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield mix(whole)
             else:
                 yield np.empty(0, np.uint64)
+
+
+def summed_counts(df: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """Sum of `count(batch)`, arrays of `size` integers, over all rows of `df`.
+
+    `size` is fixed and a multiple of 64, so the result is as large for any corpus.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(size, np.int64)
+        for batch in batches:
+            held += count(batch)
+        task = TaskContext.get().partitionId()
+        yield pa.RecordBatch.from_pydict(
+            {"chunk": pa.array(range(_CHUNKS), pa.int32()), "task": pa.array([task] * _CHUNKS, pa.int32()), "held": [p.tobytes() for p in held.reshape(_CHUNKS, -1)]}
+        )
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(b, np.int64) for b in rows["held"])
+        return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "task": [0], "held": [total.tobytes()]})
+
+    schema = "chunk int, task int, held binary"
+    # Summed in two steps, so that no task adds up more than the root of the number of tasks.
+    root = math.isqrt(df.rdd.getNumPartitions()) + 1
+    parts = df.mapInArrow(add_up, schema).withColumn("task", F.col("task") % root).groupBy("chunk", "task").applyInPandas(add, schema)
+    total = parts.groupBy("chunk").applyInPandas(add, schema).toPandas().sort_values("chunk")
+    return np.concatenate([np.frombuffer(b, np.int64) for b in total["held"]]) if len(total) else np.zeros(size, np.int64)
