@@ -114,7 +114,8 @@ def domain_scores(docs: DataFrame, wanted: DataFrame, max_wanted: int = MAX_WANT
     losses and score 0. Without wanted ids, the wanted model expects all words alike.
     """
     models = fitted_models(docs, wanted, max_wanted)
-    shards = docs.rdd.getNumPartitions()
+    # A shard has a quarter of the pairs that a task reads, which bounds its memory for any input.
+    shards = 4 * docs.rdd.getNumPartitions()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with what is scored here, then a row of pairs for each shard."""
