@@ -107,22 +107,21 @@ def fitted_models(docs: DataFrame, wanted: DataFrame, max_wanted: int = MAX_WANT
 
 
 def domain_scores(docs: DataFrame, wanted: DataFrame, max_wanted: int = MAX_WANTED) -> DataFrame:
-    """For each doc_id: n_words, the mean losses `wanted_loss` and `background_loss`, and `score`, what wanted text saves.
+    """For each row of `docs`: doc_id, n_words, the mean losses `wanted_loss` and `background_loss`, and their difference.
 
-    `wanted` has the doc_id of documents like those to look for. Rows with one
-    doc_id are one document, also those without any. Texts without words have
-    losses and score 0. Without wanted ids, the wanted model expects all words alike.
+    `score` is what wanted text saves for each word. `wanted` has the doc_id of
+    documents like those to look for. Texts without words have losses and score
+    0. Without wanted ids, the wanted model expects all words alike.
     """
     models = fitted_models(docs, wanted, max_wanted)
-    # A shard has a quarter of the pairs that a task reads, which bounds its memory for any input.
-    shards = 4 * docs.rdd.getNumPartitions()
+    shards = docs.rdd.getNumPartitions()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with what is scored here, then a row of pairs for each shard."""
+        """For each batch of documents a row with what is scored here, then a row of pairs for each shard."""
         task = TaskContext.get().partitionId()
-        for batch in batches:
+        for number, batch in enumerate(batches):
             ids = batch.column("doc_id").to_numpy()
-            chosen, sums, rest = np.isin(ids, models.wanted_ids), np.zeros((3, len(ids))), []
+            chosen, sums, rest = np.isin(ids, models.wanted_ids), np.zeros((3, len(ids))), [np.empty((3, 0), np.uint32)]
             for first, n, row, pair in word_pairs(batch.column("text")):
                 sums[0, first : first + n] = np.bincount(row, minlength=n)
                 both, own = np.unique((row << 32) | pair, return_counts=True)
@@ -132,44 +131,53 @@ def domain_scores(docs: DataFrame, wanted: DataFrame, max_wanted: int = MAX_WANT
                 held = models.pairs[:, (before * TOP + word)[here]]
                 for k, lost in enumerate(models.losses(pair[here], own[here], chosen[row[here]], held), 1):
                     sums[k] += np.bincount(row[here], lost, len(ids))
-                rest.append((row[~here].astype(np.uint32), pair[~here].astype(np.uint32), own[~here].astype(np.uint32)))
-            row, pair, own = (np.concatenate(x) for x in zip(*rest)) if rest else (np.empty(0, np.uint32),) * 3
-            shard = (pair * np.uint32(0x9E3779B1) >> np.uint32(8)) % np.uint32(shards)
+                # The count's last bit says whether the wanted model has it too.
+                rest.append(np.array([row[~here], pair[~here], own[~here] * 2 + chosen[row[~here]]], np.uint32))
+            rest = np.concatenate(rest, axis=1)
+            shard = (rest[1] * np.uint32(0x9E3779B1) >> np.uint32(8)) % np.uint32(shards)
             order = np.argsort(shard, kind="stable")
             bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-            out = [(task % shards, ids.tobytes(), sums.tobytes(), b"", b"", b"")]
+            name = (task << 32) + number
+            out = [(task % shards, name, ids.tobytes(), sums.tobytes(), b"")]
             for k in np.flatnonzero(np.diff(bounds)).tolist():
-                part = order[bounds[k] : bounds[k + 1]]
-                met, at = np.unique(row[part], return_inverse=True)
-                out.append((k, ids[met].tobytes(), b"", at.astype(np.uint32).tobytes(), pair[part].tobytes(), own[part].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["shard", "ids", "sums", "at", "pair", "own"])
+                row, pair, own = rest[:, order[bounds[k] : bounds[k + 1]]]
+                out.append((k, name, row.tobytes(), pair.tobytes(), own.tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["shard", "batch", "rows", "pair", "own"])
 
-    def score(rows: pd.DataFrame) -> pd.DataFrame:
+    def score(shard: pd.DataFrame) -> pd.DataFrame:
         """What each document's pairs of one shard lose; all copies of a pair are here."""
-        ready = [(np.frombuffer(i, np.int64), np.frombuffer(s).reshape(3, -1)) for i, s in zip(rows["ids"], rows["sums"]) if s]
-        found = [(np.frombuffer(i, np.int64)[np.frombuffer(a, np.uint32)], np.frombuffer(p, np.uint32), np.frombuffer(o, np.uint32)) for i, a, p, o in zip(rows["ids"], rows["at"], rows["pair"], rows["own"]) if a]
-        if found:
-            ids, pair, own = (np.concatenate(x) for x in zip(*found))
-            pair, own, chosen = pair.astype(np.int64), own.astype(np.int64), np.isin(ids, models.wanted_ids)
-            _, same = np.unique(pair, return_inverse=True)
-            held = np.array([np.bincount(same, own * chosen)[same], np.bincount(same, own)[same]])
-            lost = models.losses(pair, own, chosen, held)
-            met, at = np.unique(ids, return_inverse=True)
-            ready.append((met, np.array([np.zeros(len(met)), *(np.bincount(at, x) for x in lost)])))
-        ids, sums = np.concatenate([i for i, _ in ready]), np.concatenate([s for _, s in ready], axis=1)
-        return pd.DataFrame({"doc_id": ids, "n": sums[0].astype(np.int64), "wanted": sums[1].astype(np.float32), "background": sums[2].astype(np.float32)})
-
-    dealt = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text").mapInArrow(
-        deal, "shard long, ids binary, sums binary, at binary, pair binary, own binary"
-    )
-    parts = dealt.groupBy("shard").applyInPandas(score, "doc_id long, n long, wanted float, background float")
-    mean = lambda c: F.coalesce(F.sum(c) / F.expr("nullif(sum(n), 0)"), F.lit(0.0))
-    return (
-        parts.groupBy("doc_id")
-        .agg(F.sum("n").alias("n_words"), mean("wanted").alias("wanted_loss"), mean("background").alias("background_loss"))
-        .withColumn("score", F.col("background_loss") - F.col("wanted_loss"))
-        .withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
-    )
+        ready, rest = shard[shard["own"].str.len() == 0], shard[shard["own"].str.len() > 0]
+        out = [(b, i, s, True) for b, i, s in zip(ready["batch"], ready["rows"], ready["pair"])]
+        if len(rest):
+            met, at = zip(*(np.unique(np.frombuffer(r, np.uint32), return_inverse=True) for r in rest["rows"]))
+            ends = np.cumsum([len(m) for m in met])
+            at = np.concatenate([a.astype(np.uint32) + np.uint32(e - len(m)) for a, e, m in zip(at, ends, met)])
+            pairs, owns = (np.concatenate([np.frombuffer(b, np.uint32) for b in rest[c]]) for c in ("pair", "own"))
+            lost = np.zeros((2, ends[-1]))
+            for k in range(16):  # a part at a time, for less memory
+                part = np.flatnonzero(pairs & 15 == k)
+                pair, own, chosen = pairs[part].astype(np.int64), (owns[part] >> 1).astype(np.int64), owns[part] & 1
+                same = np.unique(pair, return_inverse=True)[1]
+                held = np.array([np.bincount(same, own * chosen)[same], np.bincount(same, own)[same]]) if len(part) else np.zeros((2, 0))
+                lost += [np.bincount(at[part], x, ends[-1]) for x in models.losses(pair, own, chosen, held)]
+            parts = np.split(lost.astype(np.float32), ends[:-1], axis=1)
+            out += [(b, m.tobytes(), x.tobytes(), False) for b, m, x in zip(rest["batch"], met, parts)]
+        return pd.DataFrame(out, columns=["batch", "rows", "sums", "ready"])
+
+    def total(batch: pd.DataFrame) -> pd.DataFrame:
+        """Losses of a batch's documents over all shards."""
+        own = batch[batch["ready"]].iloc[0]
+        sums = np.frombuffer(own["sums"]).reshape(3, -1).copy()
+        for rows, lost in batch.loc[~batch["ready"], ["rows", "sums"]].itertuples(index=False):
+            sums[1:, np.frombuffer(rows, np.uint32)] += np.frombuffer(lost, np.float32).reshape(2, -1)
+        lost = sums[1:] / np.maximum(1, sums[0])
+        return pd.DataFrame({"doc_id": np.frombuffer(own["rows"], np.int64), "n_words": sums[0].astype(np.int64), "wanted_loss": lost[0], "background_loss": lost[1], "score": lost[1] - lost[0]})
+
+    known = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
+    dealt = known.mapInArrow(deal, "shard long, batch long, rows binary, pair binary, own binary")
+    parts = dealt.groupBy("shard").applyInPandas(score, "batch long, rows binary, sums binary, ready boolean")
+    found = parts.groupBy("batch").applyInPandas(total, "doc_id long, n_words long, wanted_loss double, background_loss double, score double")
+    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
 def good_documents(labels: DataFrame, use: Column | None = None) -> DataFrame:

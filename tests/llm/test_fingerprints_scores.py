@@ -111,8 +111,9 @@ def test_domain_scores_match_direct_counts(spark, monkeypatch):
 
 def test_domain_scores_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "x y z"), (None, None), (2, "")], "doc_id long, text string")
-    got = {r.doc_id: r for r in domain_scores.domain_scores(docs, docs.limit(0)).collect()}
-    assert {i: r.n_words for i, r in got.items()} == {1: 4, None: 3, 2: 0} and got[2].score == 0
+    got = domain_scores.domain_scores(docs, docs.limit(0)).collect()
+    assert sorted((str(r.doc_id), r.n_words) for r in got) == [("1", 2), ("1", 2), ("2", 0), ("None", 0), ("None", 3)]
+    assert all(r.score == 0 for r in got if not r.n_words)
     assert domain_scores.domain_scores(docs.limit(0), docs.limit(0)).count() == 0
 
 
