@@ -135,12 +135,12 @@ def train_toxicity(sample: DataFrame, max_features: int = MAX_FEATURES) -> Toxic
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label").cast(pa.int32()), pa.array(held, pa.list_(pa.int32()))], ["doc_id", "label", "held"])
 
     table = sample.select("doc_id", "text", "label").mapInArrow(inputs, "doc_id long, label int, held array<int>").toPandas().sort_values("doc_id")
-    x = np.zeros((len(table), len(best) + 1), np.float32)
+    ratios = best["ratio"].to_numpy()
+    x = np.zeros((len(table), len(best)), np.float32)
     for k, held in enumerate(table["held"]):
-        x[k, held] = 1
-    ratios = np.concatenate(([0.0], best["ratio"].to_numpy()))
-    fitted = fit_logistic((x * ratios)[:, 1:].astype(np.float64), (table["label"].to_numpy() > 0).astype(float), ridge=0.3)
-    return ToxicityModel(slot, np.concatenate((fitted[:1], fitted[1:] * ratios[1:])))
+        x[k, held - 1] = ratios[held - 1]
+    fitted = fit_logistic(x, (table["label"].to_numpy() > 0).astype(float), ridge=0.3)
+    return ToxicityModel(slot, np.concatenate((fitted[:1], fitted[1:] * ratios)))
 
 
 def with_scores(docs: DataFrame, scorer, name: str) -> DataFrame:

@@ -31,21 +31,29 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, use: Column,
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int = 25) -> np.ndarray:
-    """Weights of a ridge-penalised logistic regression by Newton's method, the free intercept first."""
-    x = np.column_stack([np.ones(len(x)), x])
-    penalty = np.full(x.shape[1], ridge)
+    """Weights of a ridge-penalised logistic regression by Newton's method, the free intercept first.
+
+    `x` is read in blocks of rows, so little more memory is taken than it has.
+    """
+    penalty = np.full(x.shape[1] + 1, ridge)
     penalty[0] = 1e-6
-    weights = np.zeros(x.shape[1])
-    loss = lambda w: np.logaddexp(0, x @ w).sum() - y @ (x @ w) + penalty @ (w * w) / 2
+    weights = np.zeros(len(penalty))
+    blocks = [slice(k, k + 2048) for k in range(0, len(x), 2048)]
+    sums = lambda w: np.concatenate([x[b] @ w[1:].astype(x.dtype) for b in blocks]).astype(float) + w[0]
+    loss = lambda w: np.logaddexp(0, z := sums(w)).sum() - y @ z + penalty @ (w * w) / 2
     for _ in range(rounds if len(x) else 0):
-        p = probability(x @ weights)
-        slope = x.T @ (p - y) + penalty * weights
-        step = np.linalg.solve((x.T * np.maximum(p * (1 - p), 1e-9)) @ x + np.diag(penalty), slope)
-        size = 1.0
-        while size > 1e-6 and loss(weights - size * step) > loss(weights):
+        p = probability(sums(weights))
+        slope, curve = penalty * weights, np.diag(penalty)
+        for b in blocks:
+            rows = np.column_stack([np.ones(len(x[b])), x[b]])
+            slope += rows.T @ (p - y)[b]
+            curve += (rows.T * np.maximum(p * (1 - p), 1e-9)[b]) @ rows
+        step = np.linalg.solve(curve, slope)
+        size, now = 1.0, loss(weights)
+        while size > 1e-6 and loss(weights - size * step) > now:
             size /= 2
         weights = weights - size * step
-        if np.abs(size * step).max() < 1e-6:
+        if np.abs(size * step).max() < 1e-4:
             break
     return weights
 
