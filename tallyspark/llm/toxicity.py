@@ -128,17 +128,17 @@ def train_toxicity(sample: DataFrame, max_features: int = MAX_FEATURES) -> Toxic
 
     def inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [[] for _ in range(batch.num_rows)]
-            for first, _, row, feature in present(batch.column("text"), slot):
-                for r, f in zip(row.tolist(), feature.tolist()):
-                    held[first + r].append(f)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label").cast(pa.int32()), pa.array(held, pa.list_(pa.int32()))], ["doc_id", "label", "held"])
+            held = []
+            for _, n, row, feature in present(batch.column("text"), slot):
+                held += [part.tobytes() for part in np.split(feature.astype(np.int16), np.searchsorted(row, np.arange(1, n)))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label").cast(pa.int32()), pa.array(held, pa.binary())], ["doc_id", "label", "held"])
 
-    table = sample.select("doc_id", "text", "label").mapInArrow(inputs, "doc_id long, label int, held array<int>").toPandas().sort_values("doc_id")
+    table = sample.select("doc_id", "text", "label").mapInArrow(inputs, "doc_id long, label int, held binary").toPandas().sort_values("doc_id")
     ratios = best["ratio"].to_numpy()
     x = np.zeros((len(table), len(best)), np.float32)
     for k, held in enumerate(table["held"]):
-        x[k, held - 1] = ratios[held - 1]
+        held = np.frombuffer(held, np.int16) - 1
+        x[k, held] = ratios[held]
     fitted = fit_logistic(x, (table["label"].to_numpy() > 0).astype(float), ridge=0.3)
     return ToxicityModel(slot, np.concatenate((fitted[:1], fitted[1:] * ratios)))
 
