@@ -68,12 +68,17 @@ def similar_components(members: DataFrame, percent: int) -> DataFrame:
     blocks_of = lambda n: F.ceil(n / BLOCK)
     columns = ("family", "block", "chunk", "id", "items", "component", "probe")
 
+    def linked(dealt: DataFrame) -> DataFrame:
+        """Links within each block. Blocks are dealt out one by one, or a family's would stay in one task."""
+        keys = ("family", "block", "chunk")
+        return dealt.repartition(*keys).groupBy(*keys).applyInPandas(_linker(percent), "a long, b long")
+
     sizes = members.groupBy("family").agg(F.count(F.lit(1)).alias("n"))
     rows = members.join(sizes, "family").withColumn("blocks", blocks_of(F.col("n"))).withColumn("own", spread(F.col("blocks"), 1))
     rows = rows.withColumn("component", F.col("id")).withColumn("probe", F.lit(True)).withColumn("chunk", F.lit(0).cast("long"))
     anchors = rows.where((F.col("blocks") > 1) & (spread(F.ceil(F.col("n") / ANCHORS), 2) == 0)).withColumn("block", every(F.col("blocks")))
     dealt = rows.withColumn("block", F.col("own")).select(*columns).unionByName(anchors.where(F.col("block") != F.col("own")).select(*columns))
-    links = written(dealt.groupBy("family", "block", "chunk").applyInPandas(_linker(percent), "a long, b long"), "set-links")
+    links = written(linked(dealt), "set-links")
 
     # In families of several blocks, whoever is outside the largest part still has to meet everyone.
     parts = (
@@ -103,12 +108,7 @@ def similar_components(members: DataFrame, percent: int) -> DataFrame:
         .withColumn("block", every(F.col("blocks")))
     )
     met = rest.withColumn("probe", F.lit(False)).withColumn("block", F.col("own")).withColumn("chunk", every(F.col("chunks")))
-    late = (
-        probing.select(*columns)
-        .unionByName(met.select(*columns))
-        .groupBy("family", "block", "chunk")
-        .applyInPandas(_linker(percent), "a long, b long")
-    )
+    late = linked(probing.select(*columns).unionByName(met.select(*columns)))
     return connected_components(links.unionByName(late))
 
 
