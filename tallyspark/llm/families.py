@@ -23,6 +23,8 @@ from tallyspark.session import written
 
 BLOCK = 64
 ANCHORS = 16
+#: Blocks are wider where sets from outside meet a whole family, since each goes to every block.
+WIDE = 8
 
 
 def _linker(percent: int):
@@ -98,7 +100,8 @@ def similar_components(members: DataFrame, percent: int) -> DataFrame:
     rest = (
         members.join(parts, ["family", "id"])
         .join(main, "family")
-        .withColumn("chunks", blocks_of(F.col("outside")))
+        .withColumn("blocks", F.ceil(F.col("blocks") / WIDE))
+        .withColumn("chunks", F.ceil(blocks_of(F.col("outside")) / WIDE))
         .withColumn("own", spread(F.col("blocks"), 1))
     )
     probing = (

@@ -56,6 +56,7 @@ def test_components_match_all_pairs(spark, monkeypatch, seed, copies):
     # Small blocks, so that large families are dealt out here too.
     monkeypatch.setattr(families, "BLOCK", 8)
     monkeypatch.setattr(families, "ANCHORS", 2)
+    monkeypatch.setattr(families, "WIDE", 2)
     rows = _texts(seed, copies)
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as n", "'x' as family")
     got = sorted(map(tuple, ngram_join.ngram_components(docs).collect()))
