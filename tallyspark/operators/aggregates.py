@@ -151,7 +151,7 @@ def party_votes_by_place(
     key = "party_key" if t == labels.PARTY_LIST else "candidate_key"
     # Reduce facts to one row per place and key before resolving names.
     per_key = facts.groupBy(*_place_columns(), F.col(key).alias("key")).agg(F.sum("votes_received").alias("votes"))
-    names = F.broadcast(parties.select(F.col("pid"), F.col("name").alias("party")))
+    names = F.broadcast(parties.select(F.col("pid"), strip(F.col("name")).alias("party")))
     if t == labels.PARTY_LIST:
         named = per_key.join(names, per_key["key"] == names["pid"], "inner")
     else:

@@ -161,8 +161,7 @@ def resolve_party_texts(texts: DataFrame, parties: DataFrame) -> DataFrame:
     core = texts.select("party_text", strip(remove_all(F.col("party_text"), (labels.PARTY_WORD,))).alias("core")).where(
         F.col("core") != ""
     )
-    # Party names are bounded by the ballot numbers; their substrings make a small table.
-    subs = F.broadcast(name_substrings(names))
+    subs = name_substrings(names)
     contains = (
         core.join(subs, core["core"] == subs["sub"])
         .groupBy("party_text")
@@ -187,16 +186,21 @@ def candidate_key(name: Column, number: Column) -> Column:
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
+def candidate_number(number: str) -> Column:
+    """A ballot number as a whole count; 0 where it is too large to be one."""
+    return F.coalesce(coerce_count(number).try_cast("int"), F.lit(0))
+
+
 def candidate_identity_lines(candidate_lines: DataFrame, resolved: DataFrame) -> DataFrame:
     """Constituency lines with identity (trimmed name, coerced number) and the resolved line party."""
     lines = candidate_lines.select(
         clean_name(F.col("name")).alias("name"),
-        coerce_count("number").cast("int").alias("candidate_number"),
+        candidate_number("number").alias("candidate_number"),
         clean_name(F.col("party")).alias("party_text"),
         "forder",
         "row_no",
     )
-    return lines.join(F.broadcast(resolved.select("party_text", "pid")), "party_text", "left")
+    return lines.join(resolved.select("party_text", "pid"), "party_text", "left")
 
 
 def build_candidates(identity_lines: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -239,7 +243,7 @@ def build_candidate_votes(candidate_lines: DataFrame, files: DataFrame, candidat
         "lid",
         "type",
         clean_name(F.col("name")).alias("name"),
-        coerce_count("number").cast("int").alias("candidate_number"),
+        candidate_number("number").alias("candidate_number"),
         "value",
         "source_file",
         "row_no",
@@ -289,7 +293,7 @@ def relink_candidate_parties(
         parse_integer(cell(labels.NUMBER_COL)).alias("number"),
         strip(remove_all(F.coalesce(cell(labels.PARTY_COL), F.lit("")), (labels.PARTY_WORD,))).alias("core"),
     ).where(F.col("number").isNotNull() & (F.col("core") != ""))
-    subs = F.broadcast(name_substrings(parties.select("pid", "name")))
+    subs = name_substrings(parties.select("pid", "name"))
     matched = (
         lines.join(subs, lines["core"] == subs["sub"])
         .groupBy("path", "row_no", "name", "number")

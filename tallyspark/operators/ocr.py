@@ -125,10 +125,10 @@ def latest_page_text(unwrapped: DataFrame, partitions: int | None = None) -> Dat
 
 def split_ocr_pages(pages: DataFrame) -> DataFrame:
     """Free text before the first `<table` tag and the table markup from it on."""
-    pos = F.regexp_instr(F.col("text"), F.lit(r"(?i)<table[\s>]"))
-    has = pos > 0
-    head = F.when(has, F.substr(F.col("text"), F.lit(1), pos - 1)).when(F.col("page_no") == 1, F.col("text")).otherwise(F.lit(""))
-    html = F.when(has, F.substr(F.col("text"), pos)).when(F.col("page_no") == 1, F.lit("")).otherwise(F.col("text"))
+    has = F.col("text").rlike(r"(?i)<table[\s>]")
+    before = F.regexp_extract("text", r"(?is)^(.*?)<table[\s>]", 1)
+    head = F.when(has, before).when(F.col("page_no") == 1, F.col("text")).otherwise(F.lit(""))
+    html = F.when(has, F.substr(F.col("text"), F.length(before) + 1)).when(F.col("page_no") == 1, F.lit("")).otherwise(F.col("text"))
     return pages.select("form_id", "page_no", head.alias("head"), html.alias("html"))
 
 

@@ -8,6 +8,7 @@ of deterministic content, so a retried task leaves the same result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 
 def write_text_files(df: DataFrame, root: str, path_col: str = "target_path", content_col: str = "content") -> DataFrame:
     """Write each row's content (UTF-8) to `<root>/<path>`; returns (path, n_bytes) of the written files."""
-    root = root.rstrip("/")
+    root = re.sub(r"^(file:)?(?=/)", "file://", root.rstrip("/")) if "://" not in root else root.rstrip("/")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
-        filesystem, base = fs.FileSystem.from_uri(root if "://" in root else f"file://{root}")
+        filesystem, base = fs.FileSystem.from_uri(root)
         for batch in batches:
             out = []
             for rel, text in zip(batch[path_col], batch[content_col]):

@@ -99,6 +99,8 @@ def decode_sheets(sheet_files: DataFrame) -> DataFrame:
 def csv_records(texts: pd.Series) -> pd.Series:
     """CSV records of each text (comma, double quotes, quoted newlines); blank lines skipped."""
 
+    csv.field_size_limit(1 << 31)  # a cell may be as long as its file
+
     def parse(text):
         if text is None:
             return None
