@@ -52,9 +52,11 @@ def prefix_sets(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -
 
     Sets that are similar enough share one of the `prefix` n-grams. The number
     of parity bits in which two sets differ is at most the number of n-grams
-    that only one of them has.
+    that only one of them has. Unrelated sets differ in half of the bits, so
+    there are more than twice as many bits as similar sets can differ in.
     """
     counts = counts.astype(np.float32)
+    apart = 2 * (100 - percent) / (100 + percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,7 +68,7 @@ def prefix_sets(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -
                 two.append(int(mix(own).sum(dtype=np.uint64).view(np.int64)))
                 first = np.lexsort((own, counts[own >> np.uint64(44)]))[: size - -(-percent * size // 100) + 1] if size else []
                 prefix.append(own[first].view(np.int64))
-                cells = max(512, 1 << (size // 4).bit_length())
+                cells = max(512, 1 << int(2.4 * apart * size).bit_length())
                 odd = np.bincount((own & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
                 bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
