@@ -35,7 +35,8 @@ def _linker(percent: int):
     """
 
     def link(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.drop_duplicates(["id", "items"])
+        # A set may be in a block twice, to meet others and to be met; the copy that probes stays.
+        block = block.sort_values("probe", ascending=False, kind="stable").drop_duplicates(["id", "items"])
         sets = [np.frombuffer(x, np.uint64) for x in block["items"]]
         sizes = np.array([len(s) for s in sets])
         starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))

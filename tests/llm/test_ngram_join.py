@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tallyspark.llm import families, ngram_join
@@ -73,3 +75,11 @@ def test_odd_rows(spark):
     assert sorted(map(tuple, got), key=str) == sorted([(1, 2, 1), (1, 2, 1), (2, 2, 1), (None, 2, 1), (None, 1, None), (None, 0, None), (5, 0, 5)], key=str)
     assert ngram_join.ngram_components(docs.limit(0)).count() == 0
     assert ngram_join.without_near_copies(docs.limit(0)).count() == 0
+
+
+def test_set_that_probes_and_is_met_still_probes():
+    one, other = (np.arange(n, dtype=np.uint64).tobytes() for n in (10, 9))
+    rows = [(1, one, 1, False), (2, other, 2, False), (1, one, 1, True)]
+    for block in (rows, rows[::-1]):
+        links = families._linker(80)(pd.DataFrame(block, columns=["id", "items", "component", "probe"]))
+        assert links.values.tolist() == [[1, 2]]
