@@ -45,14 +45,11 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition `df` by `keys` when it has fewer partitions than the cluster has cores.
+    """Hash-partition `df` by `keys` over at least as many partitions as the cluster has cores.
 
-    Small inputs (a few files, one row group each) arrive as one or two
-    partitions; CPU-heavy per-row work on them (parsing files, OCR text)
-    would otherwise run in one task. Large inputs already have many splits
-    and are left as they are.
+    Files differ much in size and may arrive as one or two partitions. Dealt
+    out by key, CPU-heavy per-row work on them (parsing files, OCR text)
+    spreads over all cores, for any amount of input.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
+    parts = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(parts, *keys)
