@@ -34,6 +34,11 @@ def _place_columns() -> list[Column]:
     return [strip("district").alias("district"), strip("subdistrict").alias("subdistrict")]
 
 
+def _votes_per_location(votes: DataFrame, *keys: str) -> DataFrame:
+    """Votes summed per ballot type, location and `keys`, so that a hot location is small before it meets its name."""
+    return votes.groupBy("election_type", "location_key", *keys).agg(F.sum("votes_received").alias("votes_received"))
+
+
 # ---------------------------------------------------------------- totals
 
 
@@ -74,7 +79,7 @@ def ballot_composition(ballot_stats: DataFrame, locations: DataFrame, t: str, f:
 
 def party_totals(votes: DataFrame, locations: DataFrame, parties: DataFrame, f: Filter | None = None) -> DataFrame:
     """Party-list votes per party name, ranked by votes then name."""
-    facts = filter_facts(votes, locations, labels.PARTY_LIST, f)
+    facts = filter_facts(_votes_per_location(votes, "party_key"), locations, labels.PARTY_LIST, f)
     per_key = facts.groupBy("party_key").agg(F.sum("votes_received").alias("votes"))
     # Parties are bounded by the ballot numbers on the form.
     names = F.broadcast(parties.select(F.col("pid"), F.col("name").alias("party")))
@@ -90,7 +95,7 @@ def candidate_totals(
     votes: DataFrame, locations: DataFrame, candidates: DataFrame, parties: DataFrame, f: Filter | None = None
 ) -> DataFrame:
     """Constituency votes per (candidate name, party name); candidates without a known party drop out."""
-    facts = filter_facts(votes, locations, labels.CONSTITUENCY, f)
+    facts = filter_facts(_votes_per_location(votes, "candidate_key"), locations, labels.CONSTITUENCY, f)
     per_key = facts.groupBy("candidate_key").agg(F.sum("votes_received").alias("votes"))
     cands = candidates.select("cid", F.col("name").alias("candidate"), "party_number")
     names = F.broadcast(parties.select(F.col("pid"), F.col("name").alias("party")))
@@ -147,8 +152,8 @@ def party_votes_by_place(
     f: Filter | None = None,
 ) -> DataFrame:
     """Votes per (district, subdistrict, party name); constituency votes go to the candidate's party."""
-    facts = filter_facts(votes, locations, t, f)
     key = "party_key" if t == labels.PARTY_LIST else "candidate_key"
+    facts = filter_facts(_votes_per_location(votes, key), locations, t, f)
     # Reduce facts to one row per place and key before resolving names.
     per_key = facts.groupBy(*_place_columns(), F.col(key).alias("key")).agg(F.sum("votes_received").alias("votes"))
     names = F.broadcast(parties.select(F.col("pid"), strip(F.col("name")).alias("party")))
@@ -322,7 +327,7 @@ def reconcile_by_level(
     if level not in ("district", "subdistrict", "unit"):
         level = None
     name = strip(level or "unit").alias("name")
-    scores = filter_facts(votes, locations, t, f).select(
+    scores = filter_facts(_votes_per_location(votes), locations, t, f).select(
         name, F.lit(0).cast("bigint").alias("v"), F.col("votes_received").cast("bigint").alias("s")
     )
     valid = filter_stats(ballot_stats, locations, t, f).select(

@@ -15,8 +15,8 @@ from tallyspark.operators.geo import read_coordinates
 STAT_COUNTS = ("total_voters", "voters_turnout", "valid_ballots", "invalid_ballots", "blank_ballots", "remaining_ballots")
 
 
-def constituency_winners(votes: DataFrame, locations: DataFrame, candidates: DataFrame, parties: DataFrame) -> DataFrame:
-    """Elected candidate per (year, province, area) with runner-up votes, margin and total."""
+def leading_candidates(votes: DataFrame, locations: DataFrame, candidates: DataFrame) -> DataFrame:
+    """First candidate per (year, province, area), with `party_number`, `runner_up_votes` and `total_votes`."""
     facts = votes.where(F.col("election_type") == labels.CONSTITUENCY)
     # Reduce to one row per location and candidate before the joins.
     per_loc = facts.groupBy("location_key", "candidate_key").agg(F.sum("votes_received").alias("v"))
@@ -28,12 +28,17 @@ def constituency_winners(votes: DataFrame, locations: DataFrame, candidates: Dat
     )
     area = Window.partitionBy("year", "province", "area")
     ordered = area.orderBy(F.desc("votes"), F.asc("candidate"), F.asc("cid"))
-    ranked = (
+    return (
         per_cand.withColumn("__n", F.row_number().over(ordered))
         .withColumn("runner_up_votes", F.lead("votes").over(ordered))
         .withColumn("total_votes", F.sum("votes").over(area).cast("bigint"))
         .where(F.col("__n") == 1)
     )
+
+
+def constituency_winners(votes: DataFrame, locations: DataFrame, candidates: DataFrame, parties: DataFrame) -> DataFrame:
+    """Elected candidate per (year, province, area) with runner-up votes, margin and total."""
+    ranked = leading_candidates(votes, locations, candidates)
     names = F.broadcast(parties.select(F.col("pid"), F.col("name").alias("party")))
     return ranked.join(names, ranked["party_number"] == names["pid"], "left").select(
         "year",

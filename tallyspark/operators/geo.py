@@ -7,11 +7,11 @@ and parties, so they are broadcast to the per-place results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark import labels
-from tallyspark.functions.columns import int_array, strip
+from tallyspark.functions.columns import base_name, int_array, strip
 
 
 def read_coordinates(coordinates: DataFrame) -> DataFrame:
@@ -26,6 +26,23 @@ def read_coordinates(coordinates: DataFrame) -> DataFrame:
     )
 
 
+def read_coordinate_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Coordinates from a UTF-8 CSV file with a header line, whose five columns count by position.
+
+    Empty fields are null. Quoted fields may hold commas, quotes and line breaks.
+    """
+    names = ("district", "subdistrict", "area", "lat", "lon")
+    rows = spark.read.csv(path, ", ".join(f"{n} string" for n in names), header=True, multiLine=True, escape='"')
+    return read_coordinates(rows.select(*[F.nullif(n, F.lit("")).alias(n) for n in names]))
+
+
+def read_party_logos(spark: SparkSession, folder: str, parties: DataFrame) -> DataFrame:
+    """Each party's logo `<party>.jpg` in `folder` as an inline JPEG data URI; null where there is none."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.jpg").load(folder)
+    named = files.select(F.regexp_replace(base_name("path"), r"\.jpg$", "").alias("party"), "content")
+    return parties.select("pid", F.col("name").alias("party")).join(read_party_icons(named), "party", "left").select("pid", "party", "icon_data")
+
+
 def read_party_icons(icons: DataFrame) -> DataFrame:
     """Party name as stored and its logo as an inline JPEG data URI."""
     # Spark may wrap base64 output in lines; a data URI must be one line.

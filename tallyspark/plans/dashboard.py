@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark import labels
 from tallyspark.operators import aggregates as agg
-from tallyspark.operators import audits, charts, clusters, estimates, filters, geo
+from tallyspark.operators import audits, charts, clusters, estimates, filters, geo, history, outcomes
 from tallyspark.sources.tables import open_tables
 
 T = labels.PARTY_LIST
@@ -210,8 +210,16 @@ def rate_map(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def geo_join_audit(spark: SparkSession, folder: str) -> DataFrame:
+def geo_join_audit(spark: SparkSession, folder: str, mode: str = "winner") -> DataFrame:
+    """Rows at each stage of a map layer; `mode` is `winner`, `surplus` or a rate measure."""
     t = open_tables(spark, folder)
+    if mode != "winner":
+        if mode == "surplus":
+            raw = agg.ballot_surplus(t.ballot_stats, t.locations, T, F_ALL)
+        else:
+            raw = agg.rates_by_place(t.ballot_stats, t.locations, T, F_ALL, mode)
+        merged = geo.join_coordinates(raw, t.coordinates)
+        return geo.stage_counts([("raw", raw), ("merged", merged), ("final", geo.drop_unplaced(merged))])
     raw = agg.party_votes_by_place(t.votes, t.locations, t.parties, t.candidates, T, F_ALL)
     winners = agg.winner_by_place(raw)
     merged = geo.join_coordinates(winners, t.coordinates)
@@ -279,3 +287,29 @@ def candidate_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def unit_vote_shares(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
     return audits.unit_vote_shares(t.votes, t.locations, t.parties, t.candidates)
+
+
+def seats_by_party(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return outcomes.seats_by_party(t.votes, t.locations, t.parties, t.candidates)
+
+
+def ballot_type_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.ballot_type_gaps(open_tables(spark, folder).ballot_stats)
+
+
+def unusual_units(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return outcomes.unusual_units(t.votes, t.locations)
+
+
+# ---------------------------------------------------------------- store logs
+
+
+def failure_log(spark: SparkSession, folder: str) -> DataFrame:
+    return history.failure_log(open_tables(spark, folder).failures)
+
+
+def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return history.load_history(t.batches, t.batch_changes)

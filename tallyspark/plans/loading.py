@@ -1,5 +1,5 @@
 """One load of pending tally sheets, as a set of DataFrames derived from the
-same parsed records: what to skip, what fails, and the new dimension rows,
+same pending sheets: what to skip, what fails, and the new dimension rows,
 facts, ledger rows, failures and per-file status of the batch.
 """
 
@@ -13,14 +13,25 @@ from pyspark.sql import functions as F
 
 from tallyspark import labels
 from tallyspark.operators import load as L
-from tallyspark.sources.sheets import sheet_lines, sheet_records
+from tallyspark.sources.sheets import discover_sheets, sheet_lines, sheet_records
+
+
+#: Frames that several outputs of a load use, in the order in which they build on each other.
+SHARED = ("pending", "records", "files", "lines", "candidate_changes")
 
 
 @dataclass
 class LoadPlan:
-    """Derived frames of one load, all from the same parsed sheet records."""
+    """A load of `sheet_files`, as frames derived from each other.
 
-    records: DataFrame
+    The ledger decides by file name which sheets are pending; only their
+    content is read and parsed. By default copies of one base name resolve to
+    the lowest path and first-wins rules follow (priority, file name, line).
+    With `by_arrival` both follow arrival order (modified_at, path), and base
+    names in `seen` (source_file) count as already taken by an earlier arrival.
+    """
+
+    sheet_files: DataFrame
     ledger: DataFrame
     locations: DataFrame
     parties: DataFrame
@@ -28,69 +39,25 @@ class LoadPlan:
     by_arrival: bool = False
     seen: DataFrame | None = None
 
-    @classmethod
-    def from_files(
-        cls,
-        sheet_files: DataFrame,
-        ledger,
-        locations,
-        parties,
-        candidates,
-        by_arrival: bool = False,
-        seen: DataFrame | None = None,
-        records_path: str | None = None,
-    ) -> LoadPlan:
-        """A load of `sheet_files`.
-
-        By default copies of one base name resolve to the lowest path and
-        first-wins rules follow (priority, file name, line). With `by_arrival`
-        both follow arrival order (modified_at, path), and base names in
-        `seen` (source_file) count as already taken by an earlier arrival.
-        """
-        records = sheet_records(sheet_files)
-        if by_arrival:
-            records = records.join(sheet_files.select("path", "modified_at"), "path")
-        if records_path:
-            # Parse each file once into a table in the shared work folder: one
-            # pass, and the batch's many outputs read it without any lineage.
-            records.write.mode("overwrite").parquet(records_path)
-            records = records.sparkSession.read.parquet(records_path)
-        return cls(records, ledger, locations, parties, candidates, by_arrival, seen)
-
-    def materialize(self, folder: str) -> LoadPlan:
-        """Write the frames every output reuses to tables under `folder` and read them back.
+    def materialize(self, folder: str, frames: tuple[str, ...] = SHARED) -> LoadPlan:
+        """Write `frames` to tables under `folder` and read them back.
 
         Each output then plans against a few written tables instead of
         repeating the whole derivation of files, lines and candidates, which
         keeps plans small and cuts lineage before the batch's many writes.
         """
-        spark = self.records.sparkSession
-        for name in ("records", "files", "lines", "candidate_changes"):
+        for name in frames:
             getattr(self, name).write.mode("overwrite").parquet(f"{folder}/{name}")
-            self.__dict__[name] = spark.read.parquet(f"{folder}/{name}")
-            if name == "records":
-                # Later frames must derive from the written records.
-                for derived in ("discovered", "pending", "failed", "files"):
-                    self.__dict__.pop(derived, None)
+            self.__dict__[name] = self.sheet_files.sparkSession.read.parquet(f"{folder}/{name}")
         return self
 
-    def persist_shared(self) -> None:
-        """Keep the frames every output of the batch reuses, instead of recomputing them per write."""
-        for name in ("files", "lines", "candidate_changes", "candidates_after"):
-            self.__dict__[name] = getattr(self, name).persist()
-
-    def release(self) -> None:
-        for name in ("files", "lines", "candidate_changes", "candidates_after"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
-
     def _arrival(self) -> F.Column | None:
         return F.struct("modified_at", "path") if self.by_arrival else None
 
     @cached_property
     def discovered(self) -> DataFrame:
-        cols = ["path", "source_file", "priority"] + (["modified_at"] if self.by_arrival else [])
-        return self.records.select(*cols)
+        found = discover_sheets(self.sheet_files)
+        return found.join(self.sheet_files.select("path", "modified_at"), "path") if self.by_arrival else found
 
     @cached_property
     def taken(self) -> DataFrame:
@@ -104,6 +71,11 @@ class LoadPlan:
     def pending(self) -> DataFrame:
         return L.skip_processed_files(self.discovered, self.taken, self._arrival())
 
+    @cached_property
+    def records(self) -> DataFrame:
+        """Parsed records of the pending sheets."""
+        return sheet_records(self.sheet_files.join(self.pending.select("path"), "path", "left_semi"))
+
     @cached_property
     def failed(self) -> DataFrame:
         return L.quarantine_failed_files(self.pending, self.records)
@@ -199,8 +171,9 @@ class LoadPlan:
             done = done.join(self.seen.select("source_file"), "source_file", "left_anti")
         winner = self.pending.select("path", F.lit(True).alias("is_pending"))
         fail = self.failed.select("path", "error_kind")
-        rec = self.records.select("path", "source_file", "kind", F.size("data").alias("n_data"))
-        j = rec.join(done, "source_file", "left").join(winner, "path", "left").join(fail, "path", "left")
+        rec = self.records.select("path", "kind", F.size("data").alias("n_data"))
+        j = self.discovered.select("path", "source_file").join(done, "source_file", "left")
+        j = j.join(winner, "path", "left").join(fail, "path", "left").join(rec, "path", "left")
         status = (
             F.when(F.col("in_ledger"), F.lit("skipped"))
             .when(F.col("is_pending").isNull(), F.lit("duplicate"))

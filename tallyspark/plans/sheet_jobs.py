@@ -14,18 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import load as L
-from tallyspark.plans.loading import LoadPlan
+from tallyspark.plans.loading import SHARED, LoadPlan
 from tallyspark.plans.store import TallyStore
 from tallyspark.session import new_work_folder
 from tallyspark.sources import sheets
 from tallyspark.sources.tables import open_tables
 
 
-def _plan(spark: SparkSession, folder: str) -> LoadPlan:
-    """The load the folder's sheets would make, with its shared frames written to a fresh work folder."""
+def _plan(spark: SparkSession, folder: str, *frames: str) -> LoadPlan:
+    """The load the folder's sheets would make, with `frames` written to a fresh work folder."""
     t = open_tables(spark, folder)
-    plan = LoadPlan.from_files(t.sheet_files, t.ledger, t.locations, t.parties, t.candidates)
-    return plan.materialize(new_work_folder(spark, "load-plan"))
+    plan = LoadPlan(t.sheet_files, t.ledger, t.locations, t.parties, t.candidates)
+    return plan.materialize(new_work_folder(spark, "load-plan"), frames)
 
 
 def discover_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,62 +49,69 @@ def skip_processed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_failed_files(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).failed
+    return _plan(spark, folder, "pending").failed
 
 
 def build_locations(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).new_locations
+    return _plan(spark, folder, "pending").new_locations
 
 
 def pivot_check_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).check_pivot.drop("path")
+    return _plan(spark, folder, "pending", "records", "files").check_pivot.drop("path")
 
 
 def build_ballot_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).ballot_stats
+    return _plan(spark, folder, "pending", "records", "files").ballot_stats
 
 
 def build_parties(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).new_parties
+    return _plan(spark, folder, *SHARED[:4]).new_parties
 
 
 def resolve_party_names(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).resolved_parties
+    return _plan(spark, folder, *SHARED[:4]).resolved_parties
 
 
 def build_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).candidate_changes
+    return _plan(spark, folder, *SHARED[:4]).candidate_changes
 
 
 def build_party_votes(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).party_votes
+    return _plan(spark, folder, *SHARED[:4]).party_votes
 
 
 def build_candidate_votes(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).candidate_votes
+    return _plan(spark, folder, *SHARED).candidate_votes
 
 
-def open_store(spark: SparkSession, folder: str) -> TallyStore:
-    """A store over the folder's tables, writing new batches to a fresh shared folder."""
-    return TallyStore(spark, new_work_folder(spark, "store"), base=folder)
+def open_store(spark: SparkSession, folder: str, root: str | None = None) -> TallyStore:
+    """A store over the folder's tables that keeps its batches in `root`, or in a fresh shared folder.
 
+    Jobs given the same `root` work on one lasting store: what one loads,
+    another can delete, reload or relink.
+    """
+    return TallyStore(spark, root or new_work_folder(spark, "store"), base=folder)
 
-def load_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
-    t = open_tables(spark, folder)
-    return open_store(spark, folder).load(t.sheet_files)
 
+def load_sheet_folder(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return open_store(spark, folder, root).load(open_tables(spark, folder).sheet_files)
 
-def init_store(spark: SparkSession, folder: str) -> DataFrame:
-    return open_store(spark, folder).init()
 
+def refresh_corrected_sheets(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return open_store(spark, folder, root).refresh_corrected(open_tables(spark, folder).sheet_files)
 
-def delete_sheet_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Deletes the first loaded score sheet (by name) from a store over the folder's tables."""
-    t = open_tables(spark, folder)
-    name = t.votes.where(F.col("source_file").isNotNull()).agg(F.min("source_file")).first()[0]
-    return open_store(spark, folder).delete_file(name or "")
 
+def init_store(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return open_store(spark, folder, root).init()
 
-def relink_candidate_parties(spark: SparkSession, folder: str) -> DataFrame:
-    t = open_tables(spark, folder)
-    return open_store(spark, folder).relink_candidate_parties(t.sheet_files)
+
+def delete_sheet_file(spark: SparkSession, folder: str, root: str | None = None, name: str | None = None) -> DataFrame:
+    """Deletes sheet `name` from the store, by default the first one (by name) with votes."""
+    store = open_store(spark, folder, root)
+    if name is None:
+        name = store.table("votes").agg(F.min("source_file")).first()[0] or ""
+    return store.delete_file(name)
+
+
+def relink_candidate_parties(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return open_store(spark, folder, root).relink_candidate_parties(open_tables(spark, folder).sheet_files)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 
 def write_text_files(df: DataFrame, root: str, path_col: str = "target_path", content_col: str = "content") -> DataFrame:
-    """Write each row's content (UTF-8) to `<root>/<path>`; returns (path, n_bytes) of the written files."""
+    """Write each row's content (text as UTF-8, or bytes) to `<root>/<path>`; returns (path, n_bytes) of the written files."""
     root = re.sub(r"^(file:)?(?=/)", "file://", root.rstrip("/")) if "://" not in root else root.rstrip("/")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -27,7 +27,7 @@ def write_text_files(df: DataFrame, root: str, path_col: str = "target_path", co
         for batch in batches:
             out = []
             for rel, text in zip(batch[path_col], batch[content_col]):
-                data = (text or "").encode("utf-8")
+                data = text.encode("utf-8") if isinstance(text, str) else bytes(text)
                 full = f"{base}/{rel}"
                 filesystem.create_dir(full.rsplit("/", 1)[0], recursive=True)
                 with filesystem.open_output_stream(full) as f:

@@ -133,13 +133,13 @@ def sheet_type(source_file: Column) -> Column:
 
 def sheet_records(sheet_files: DataFrame) -> DataFrame:
     """One row per discovered sheet: kind, type, decoded flag, header and data records."""
-    disc = discover_sheets(sheet_files)
     decoded = decode_sheets(spread(sheet_files.where(F.col("path").endswith(".csv")), "path"))
-    recs = decoded.select("path", F.col("text").isNotNull().alias("decodable"), csv_records("text").alias("records"))
-    return disc.join(recs, "path").select(
+    name = base_name("path").alias("source_file")
+    recs = decoded.select("path", name, F.col("text").isNotNull().alias("decodable"), csv_records("text").alias("records"))
+    return recs.select(
         "path",
         "source_file",
-        "priority",
+        load_priority(F.col("source_file")).cast("int").alias("priority"),
         sheet_kind(F.col("source_file")).alias("kind"),
         sheet_type(F.col("source_file")).alias("type"),
         "decodable",

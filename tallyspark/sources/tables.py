@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 STORE_TABLES = ("locations", "parties", "candidates", "ballot_stats", "votes", "ledger")
 REFERENCE_TABLES = ("templates", "coordinates", "icons")
+LOG_TABLES = ("failures", "batches", "batch_changes")
 RAW_TABLES = ("sheet_files", "ocr_responses", "manifest")
 
 

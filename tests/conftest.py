@@ -9,7 +9,7 @@ import pytest
 from tallyspark.session import build_session
 
 TABLES = (
-    "sheet_files ocr_responses manifest templates parties candidates locations ballot_stats votes ledger coordinates icons"
+    "sheet_files ocr_responses manifest templates parties candidates locations ballot_stats votes ledger coordinates icons failures batches batch_changes"
 ).split()
 
 

@@ -93,7 +93,7 @@ def _plan(spark, files, ledger=(), parties=(), candidates=()):
     locs = spark.createDataFrame([], "lid string, year string, province string, area string, unit string, location_type string, district string, subdistrict string")
     par = spark.createDataFrame(list(parties), "pid long, name string")
     cand = spark.createDataFrame(list(candidates), "cid string, candidate_number int, name string, party_number long")
-    return LoadPlan.from_files(sf, led, locs, par, cand)
+    return LoadPlan(sf, led, locs, par, cand)
 
 
 def check_sheet(lines):

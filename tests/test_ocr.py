@@ -167,7 +167,7 @@ def test_exported_sheets_load_back_as_counts(spark):
         "candidates": "cid string, candidate_number int, name string, party_number long",
     }
     tables = {k: spark.createDataFrame([], v) for k, v in empty.items()}
-    plan = LoadPlan.from_files(files, tables["ledger"], tables["locations"], tables["parties"], tables["candidates"])
+    plan = LoadPlan(files, tables["ledger"], tables["locations"], tables["parties"], tables["candidates"])
     digits = {(r.section, r.item_no): r.digit for r in entries.collect()}
     votes = {r.party_key: r.votes_received for r in plan.votes.collect()}
     assert votes == {n: digits[(labels.SCORES, n)] or 0 for n in range(1, 6)}
