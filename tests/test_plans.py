@@ -50,3 +50,10 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
         a = case(t.votes, t.locations, t.ballot_stats)
         b = case(shuffled["votes"], shuffled["locations"], shuffled["ballot_stats"])
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_votes_are_summed_before_they_meet_locations(spark, data_dir):
+    for job in (dashboard.party_totals, dashboard.party_votes_by_place, dashboard.reconcile_by_level):
+        plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        join = plan.index("Join Inner, (location_key")
+        assert "Aggregate [election_type" in plan[join:]
