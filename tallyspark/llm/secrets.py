@@ -20,6 +20,8 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
 CODED = "[A-Za-z0-9+/_-]{20,}"
+#: Whole runs of `CODED` that could be keys; a string of one case is a word.
+MIXED = f"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]*?(?:[0-9]|[a-z][A-Z])){CODED}"
 KINDS = ("assign", "access", "hex", "random")
 
 #: Encodings with the pattern of their strings and their alphabet; the first that fits holds.
@@ -56,6 +58,25 @@ def _placed(found: str, kind: int) -> Column:
         else cast(array() as array<{_SPAN}>) end""")
 
 
+def _random_placed(accepted: str) -> Column:
+    """The coded strings `x` of `tested` that are `accepted`, as spans.
+
+    Each string's place follows from the text between the strings, so a string
+    that is also part of another keeps its own place.
+    """
+    return F.expr(f"""
+        case when exists(tested, x -> {accepted}) then aggregate(
+            zip_with(split(text, '{MIXED}'), tested, (gap, x) -> struct(gap, x)),
+            struct(0 as at, cast(array() as array<{_SPAN}>) as spans),
+            (s, m) -> struct(
+                s.at + length(m.gap) + coalesce(length(m.x.found), 0) as at,
+                if(coalesce({accepted.replace("x.", "m.x.")}, false),
+                   array_append(s.spans, struct(s.at + length(m.gap) as start, 4 as kind, s.at + length(m.gap) + length(m.x.found) as end, m.x.found as found)),
+                   s.spans) as spans),
+            s -> s.spans)
+        else cast(array() as array<{_SPAN}>) end""")
+
+
 def _tail(z: str) -> str:
     """SQL for the chance that a standard normal value exceeds `z`, never 0."""
     return f"greatest(1e-30D, 1 / (1 + exp(least(60D, 1.5976 * {z} + 0.07056 * pow({z}, 3)))))"
@@ -119,14 +140,13 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     """
     levels = random_levels(docs, false_share)
     level = " ".join(f"when x.code = {c} and x.band = {b} then {p}D" for (c, b), p in levels.items())
-    accepted = F.expr(f"transform(filter(tested, x -> x.p >= case {level} else 0.5D end), x -> x.found)" if level else "cast(array() as array<string>)")
+    accepted = f"x.p >= case {level} else 0.5D end" if level else "false"
     by_pattern = F.concat(F.filter(_placed("found1", 1), lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 6), _placed("found2", 2), _placed("found3", 3))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     return (
         _matches(rows)
         .withColumn("tested", F.when(F.size("found4") > 0, _tested("found4")))
-        .withColumn("accepted", F.coalesce(accepted, F.array().cast("array<string>")))
-        .select("doc", by_pattern.alias("sure"), _placed("accepted", 4).alias("more"))
+        .select("doc", by_pattern.alias("sure"), _random_placed(accepted).alias("more"))
         .select("doc.*", F.expr("array_sort(concat(sure, filter(more, m -> not exists(sure, s -> s.start < m.end and m.start < s.end))))").alias("spans"))
     )
 

@@ -63,6 +63,16 @@ def test_random_strings_found_and_redacted(spark):
     assert secrets.redacted(docs.limit(0)).count() == 0
 
 
+def test_key_that_is_also_part_of_a_path(spark):
+    _, key = _texts()
+    keys = [key(40) for _ in range(60)]  # made up for the test
+    path = "/assets/build/logs/of/the/newest/release/and/all/the/others/before/it/in/this/folder/"
+    docs = spark.createDataFrame([(i, f"é {path}{w} 😀 {w} end") for i, w in enumerate(keys)], "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in secrets.find_secrets(docs).collect()}
+    bare = [(len(path) + 45, len(path) + 85)]
+    assert sum(found[i] == bare for i in range(len(keys))) >= 0.8 * len(keys)
+
+
 @pytest.mark.parametrize("n", [0, 5, 700])
 def test_top_scores(spark, n):
     rng = random.Random(n)
