@@ -73,6 +73,25 @@ def test_key_that_is_also_part_of_a_path(spark):
     assert sum(found[i] == bare for i in range(len(keys))) >= 0.8 * len(keys)
 
 
+def test_keys_are_found_among_many_names(spark):
+    _, key = _texts()
+    rng = random.Random(5)
+    keys = [key(40) for _ in range(200)]  # made up for the test
+    words = "assets build season article about value number release folder other image cache user index static module".split()
+    name = lambda k: rng.choice("/-_").join(rng.choice(words) for _ in range(6)) + f"-{k}"
+    camel = lambda k: "".join(w.title() for w in rng.choices(words, k=6)) + str(k)
+    names = [make(k) for k in range(2000) for make in (name, camel)]
+    docs = spark.createDataFrame([(i, f"see {w} here") for i, w in enumerate(keys + names)], "doc_id long, text string")
+    found = {r.doc_id for r in secrets.find_secrets(docs).collect() if r.spans}
+    assert sum(i in found for i in range(len(keys))) >= 0.9 * len(keys)
+    assert sum(i >= len(keys) for i in found) <= 0.01 * len(names)
+    # Strings that look random only by half do not raise the level at which keys are missed.
+    halves = [key(20) + "".join(rng.choices(words, k=4))[:20] for _ in range(4000)]
+    docs = spark.createDataFrame([(i, f"see {w} here") for i, w in enumerate(keys + halves)], "doc_id long, text string")
+    found = {r.doc_id for r in secrets.find_secrets(docs).collect() if r.spans}
+    assert sum(i in found for i in range(len(keys))) >= 0.9 * len(keys)
+
+
 @pytest.mark.parametrize("n", [0, 5, 700])
 def test_top_scores(spark, n):
     rng = random.Random(n)
