@@ -23,13 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.words import byte_runs, summed_counts, word_hashes
+from tallyspark.session import written
 from tallyspark.sources.tables import read_table
 
 CELLS = 1 << 16
 TOP = 512
 #: How many words a context must have for its own pairs to weigh as much as single words.
 PRIOR = 100.0
-MAX_WANTED = 20_000
 _NO_ID = -(1 << 63)
 
 
@@ -53,7 +53,6 @@ def word_pairs(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
 class Models:
     """Counts of the wanted (row 0) and background (row 1) model; `place` is a cell's rank in `pairs`, or -1."""
 
-    wanted_ids: np.ndarray
     words: np.ndarray
     place: np.ndarray
     pairs: np.ndarray
@@ -75,14 +74,22 @@ class Models:
         return out
 
 
-def fitted_models(docs: DataFrame, wanted: DataFrame, max_wanted: int = MAX_WANTED) -> Models:
-    """Word counts and frequent pairs' counts over all of `docs`. At most `max_wanted` ids of `wanted` are learned from."""
-    ids = wanted.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long")).distinct()
-    ids = np.sort(np.array([r["doc_id"] for r in ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_wanted).collect()], np.int64))
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id, text and whether the document is `wanted`, written once for all passes over the texts."""
+    ids = wanted.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(True).alias("wanted")).distinct()
+    docs = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left")
+    return written(docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "text", F.coalesce("wanted", F.lit(False)).alias("wanted")), "domain-texts")
+
+
+def _wanted(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("wanted").to_numpy(zero_copy_only=False).astype(bool)
+
+
+def fitted_models(docs: DataFrame) -> Models:
+    """Word counts and frequent pairs' counts over all of `docs`, and over those that are `wanted`."""
 
     def words(batch: pa.RecordBatch) -> np.ndarray:
-        out, chosen = np.zeros((2, CELLS), np.int64), np.isin(batch.column("doc_id").to_numpy(), ids)
+        out, chosen = np.zeros((2, CELLS), np.int64), _wanted(batch)
         for first, _, row, pair in word_pairs(batch.column("text")):
             for k, own in enumerate((pair[chosen[first + row]], pair)):
                 out[k] += np.bincount(own % CELLS, minlength=CELLS)
@@ -94,7 +101,7 @@ def fitted_models(docs: DataFrame, wanted: DataFrame, max_wanted: int = MAX_WANT
     place[np.argsort(-counts[1], kind="stable")[:TOP]] = np.arange(TOP)
 
     def pairs(batch: pa.RecordBatch) -> np.ndarray:
-        out, chosen = np.zeros((2, TOP * TOP), np.int64), np.isin(batch.column("doc_id").to_numpy(), ids)
+        out, chosen = np.zeros((2, TOP * TOP), np.int64), _wanted(batch)
         for first, _, row, pair in word_pairs(batch.column("text")):
             before, word = place[pair // CELLS], place[pair % CELLS]
             both = (before >= 0) & (word >= 0)
@@ -103,17 +110,18 @@ def fitted_models(docs: DataFrame, wanted: DataFrame, max_wanted: int = MAX_WANT
                 out[k] += np.bincount(own, minlength=TOP * TOP)
         return out.ravel()
 
-    return Models(ids, counts, place, summed_counts(docs, pairs, 2 * TOP * TOP).reshape(2, -1))
+    return Models(counts, place, summed_counts(docs, pairs, 2 * TOP * TOP).reshape(2, -1))
 
 
-def domain_scores(docs: DataFrame, wanted: DataFrame, max_wanted: int = MAX_WANTED) -> DataFrame:
+def domain_scores(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """For each row of `docs`: doc_id, n_words, the mean losses `wanted_loss` and `background_loss`, and their difference.
 
     `score` is what wanted text saves for each word. `wanted` has the doc_id of
     documents like those to look for. Texts without words have losses and score
     0. Without wanted ids, the wanted model expects all words alike.
     """
-    models = fitted_models(docs, wanted, max_wanted)
+    docs = _marked(docs, wanted)
+    models = fitted_models(docs)
     shards = docs.rdd.getNumPartitions()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +129,7 @@ def domain_scores(docs: DataFrame, wanted: DataFrame, max_wanted: int = MAX_WANT
         task = TaskContext.get().partitionId()
         for number, batch in enumerate(batches):
             ids = batch.column("doc_id").to_numpy()
-            chosen, sums, rest = np.isin(ids, models.wanted_ids), np.zeros((3, len(ids))), [np.empty((3, 0), np.uint32)]
+            chosen, sums, rest = _wanted(batch), np.zeros((3, len(ids))), [np.empty((3, 0), np.uint32)]
             for first, n, row, pair in word_pairs(batch.column("text")):
                 sums[0, first : first + n] = np.bincount(row, minlength=n)
                 both, own = np.unique((row << 32) | pair, return_counts=True)
@@ -173,8 +181,7 @@ def domain_scores(docs: DataFrame, wanted: DataFrame, max_wanted: int = MAX_WANT
         lost = sums[1:] / np.maximum(1, sums[0])
         return pd.DataFrame({"doc_id": np.frombuffer(own["rows"], np.int64), "n_words": sums[0].astype(np.int64), "wanted_loss": lost[0], "background_loss": lost[1], "score": lost[1] - lost[0]})
 
-    known = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
-    dealt = known.mapInArrow(deal, "shard long, batch long, rows binary, pair binary, own binary")
+    dealt = docs.mapInArrow(deal, "shard long, batch long, rows binary, pair binary, own binary")
     parts = dealt.groupBy("shard").applyInPandas(score, "batch long, rows binary, sums binary, ready boolean")
     found = parts.groupBy("batch").applyInPandas(total, "doc_id long, n_words long, wanted_loss double, background_loss double, score double")
     return found.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))

@@ -109,6 +109,14 @@ def test_domain_scores_match_direct_counts(spark, monkeypatch):
         assert (got[i].wanted_loss, got[i].background_loss) == pytest.approx(tuple(losses), rel=1e-4)
 
 
+def test_domain_scores_learn_from_all_wanted_documents(spark):
+    docs = spark.range(25_000).selectExpr("id as doc_id", "concat('w', id % 7, ' v', id % 11, ' x', id % 3) as text")
+    found = domain_scores.domain_scores(docs, docs)
+    # If every document is wanted, both models are the same.
+    assert found.where("abs(score) > 1e-6").count() == 0
+    assert found.count() == 25_000
+
+
 def test_domain_scores_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "x y z"), (None, None), (2, "")], "doc_id long, text string")
     got = domain_scores.domain_scores(docs, docs.limit(0)).collect()
