@@ -147,3 +147,16 @@ def test_classifiers_on_held_out_texts(spark, learn, label):
     assert toxicity.with_scores(odd.limit(0), model, "score").count() == 0
     unlearned = learn(docs.limit(0), labels.limit(0))
     assert all(0 <= r.score <= 1 for r in toxicity.with_scores(odd, unlearned, "score").collect())
+
+
+def test_long_clean_texts_are_not_toxic(spark):
+    rows = _labelled(spark)
+    model = toxicity.learned_toxicity(rows.drop("label"), rows.select("doc_id", F.col("label").alias("toxic")))
+    clean, toxic = ([r.text for r in rows.where(F.col("label") == k).collect()] for k in (0, 1))
+    rng = random.Random(8)
+    # Made-up words of many letters, so that nearly every n-gram hash occurs.
+    noise = " ".join("".join(rng.choice("ijklmnopqr0123456789") for _ in range(7)) for _ in range(200_000))
+    long = [" ".join(rng.choices(clean, k=2500)), " ".join(rng.choices(toxic, k=2500)), " ".join(rng.choices(clean, k=1000)) + noise]
+    assert min(map(len, long)) > 1_000_000
+    scores = model.scores(pa.array(long))
+    assert scores[0] < 0.3 and scores[1] > 0.7 and scores[2] < 0.5
