@@ -155,5 +155,6 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and its edit."""
-    return edit_likeness(read_table(spark, folder, "documents"))
+    """Fingerprints of every document and its edit, and the `component_id` of its near copies; null without an id."""
+    docs = read_table(spark, folder, "documents")
+    return edit_likeness(docs).join(near_copies(docs), "doc_id", "left")

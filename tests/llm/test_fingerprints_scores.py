@@ -75,6 +75,15 @@ def test_near_copies_match_all_pairs(spark):
     assert fingerprints.near_copies(docs.limit(0)).count() == 0
 
 
+def test_documents_are_given_with_their_near_copies(spark, tmp_path):
+    long = " ".join(f"w{k}" for k in range(200))
+    rows = [(1, long), (2, "a b c"), (3, "d e f"), (9, long + " more"), (9, long + " more"), (None, long)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = fingerprints.fingerprint_documents(spark, str(tmp_path)).collect()
+    assert sorted((str(r.doc_id), r.component_id) for r in got if r.doc_id) == [("1", 1), ("2", 2), ("3", 3), ("9", 1), ("9", 1)]
+    assert [r.component_id for r in got if r.doc_id is None] == [None]
+
+
 def test_domain_scores_match_direct_counts(spark, monkeypatch):
     monkeypatch.setattr(domain_scores, "TOP", 16)
     rows = list(enumerate(_texts(60)))
