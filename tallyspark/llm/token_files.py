@@ -37,8 +37,8 @@ LAYOUT = {
 }
 
 _ROWS = 256
-#: Words whose ids a worker remembers, about 100 MB.
-_KNOWN = 500_000
+#: A worker remembers the ids of the last one to two times so many different words, up to 150 MB.
+_KNOWN = 400_000
 
 
 class Encoder:
@@ -57,6 +57,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = by_word
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _encoded(self, texts: list[bytes]) -> Iterator[bytes]:
         found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
@@ -67,8 +68,11 @@ class Encoder:
             return list(self._encoded(texts))
         words = [t.split() for t in texts]
         if len(self.known) > _KNOWN:
-            self.known.clear()
-        new = list(set().union(*words).difference(self.known))
+            self.known, self.older = {}, self.known
+        new = set().union(*words).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        new = list(new - again)
         for k in range(0, len(new), 4096):
             self.known.update(zip(new[k : k + 4096], self._encoded(new[k : k + 4096])))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
