@@ -26,16 +26,16 @@ _FAN_IN = 16
 _ROWS = 2048
 #: Sums are kept as two numbers, of the bits above these and of these.
 _LOW = 20
-#: Greatest size of an entry, so that sums of its parts stay exact.
-_LARGEST = 1 << 52
+#: Larger entries count as this, so that whole numbers and their sums stay exact.
+_LARGEST = float(1 << 40)
 
 
 def finite_vectors(embeddings: DataFrame, whole: Callable[[Column], Column]) -> DataFrame:
     """`vec_id` and `x`, `whole` of each entry as a double; without vectors that are null or hold null, NaN or infinity."""
     finite = lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))
-    limited = lambda c: F.greatest(F.least(whole(c.cast("double")), F.lit(_LARGEST)), F.lit(-_LARGEST)).cast("long")
+    limited = lambda c: F.greatest(F.least(c.cast("double"), F.lit(_LARGEST)), F.lit(-_LARGEST))
     rows = embeddings.where(F.col("embedding").isNotNull() & F.forall("embedding", finite))
-    return rows.select(F.col("vec_id").cast("long"), F.transform("embedding", limited).alias("x"))
+    return rows.select(F.col("vec_id").cast("long"), F.transform("embedding", lambda c: whole(limited(c)).cast("long")).alias("x"))
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
