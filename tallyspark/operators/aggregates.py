@@ -156,6 +156,11 @@ def party_votes_by_place(
     facts = filter_facts(_votes_per_location(votes, key), locations, t, f)
     # Reduce facts to one row per place and key before resolving names.
     per_key = facts.groupBy(*_place_columns(), F.col(key).alias("key")).agg(F.sum("votes_received").alias("votes"))
+    return votes_by_party(per_key, parties, candidates, t)
+
+
+def votes_by_party(per_key: DataFrame, parties: DataFrame, candidates: DataFrame, t: str) -> DataFrame:
+    """Votes per (district, subdistrict, party name) from `votes` per place and `key`, a party number or candidate."""
     names = F.broadcast(parties.select(F.col("pid"), strip(F.col("name")).alias("party")))
     if t == labels.PARTY_LIST:
         named = per_key.join(names, per_key["key"] == names["pid"], "inner")

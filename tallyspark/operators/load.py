@@ -145,13 +145,15 @@ def build_parties(party_lines: DataFrame, parties: DataFrame) -> DataFrame:
     return first.join(parties.select("pid"), "pid", "left_anti")
 
 
-def name_substrings(names: DataFrame) -> DataFrame:
-    """Every non-empty substring of each party name, for equi-joining containment tests."""
-    subs = F.expr(
-        "array_distinct(flatten(transform(filter(sequence(0, length(name)), i -> i >= 1), "
-        "i -> transform(filter(sequence(0, length(name)), j -> j >= i), j -> substring(name, i, j - i + 1)))))"
-    )
-    return names.select("pid", F.length("name").alias("name_len"), F.explode(subs).alias("sub"))
+def parties_containing(cores: DataFrame, parties: DataFrame) -> DataFrame:
+    """For each distinct text `core`, the party with the shortest name that contains it, then the lowest number.
+
+    Distinct texts and parties are few, and a name of any length is read once
+    for each text. Spark broadcasts the smaller side while it is small.
+    """
+    names = parties.select("pid", "name")
+    found = cores.select("core").distinct().join(names, F.contains("name", "core"))
+    return found.groupBy("core").agg(F.min_by("pid", F.struct(F.length("name"), "pid")).alias("found_pid"))
 
 
 def resolve_party_texts(texts: DataFrame, parties: DataFrame) -> DataFrame:
@@ -161,12 +163,7 @@ def resolve_party_texts(texts: DataFrame, parties: DataFrame) -> DataFrame:
     core = texts.select("party_text", strip(remove_all(F.col("party_text"), (labels.PARTY_WORD,))).alias("core")).where(
         F.col("core") != ""
     )
-    subs = name_substrings(names)
-    contains = (
-        core.join(subs, core["core"] == subs["sub"])
-        .groupBy("party_text")
-        .agg(F.min_by("pid", F.struct("name_len", "pid")).alias("contains_pid"))
-    )
+    contains = core.join(parties_containing(core, names), "core").select("party_text", F.col("found_pid").alias("contains_pid"))
     j = texts.join(exact, "party_text", "left").join(contains, "party_text", "left")
     kind = F.when(F.col("exact_pid").isNotNull(), F.lit("exact")).when(F.col("contains_pid").isNotNull(), F.lit("contains")).otherwise(
         F.lit("none")
@@ -293,13 +290,8 @@ def relink_candidate_parties(
         parse_integer(cell(labels.NUMBER_COL)).alias("number"),
         strip(remove_all(F.coalesce(cell(labels.PARTY_COL), F.lit("")), (labels.PARTY_WORD,))).alias("core"),
     ).where(F.col("number").isNotNull() & (F.col("core") != ""))
-    subs = name_substrings(parties.select("pid", "name"))
-    matched = (
-        lines.join(subs, lines["core"] == subs["sub"])
-        .groupBy("path", "row_no", "name", "number")
-        .agg(F.min_by("pid", F.struct("name_len", "pid")).alias("pid"))
-    )
-    last = matched.groupBy("name", "number").agg(F.max_by("pid", F.struct("path", "row_no")).alias("found"))
+    matched = lines.join(parties_containing(lines, parties), "core")
+    last = matched.groupBy("name", "number").agg(F.max_by("found_pid", F.struct("path", "row_no")).alias("found"))
     orphans = candidates.where(F.col("party_number").isNull()).select("cid", "name", "candidate_number")
     j = orphans.join(last, (orphans["name"] == last["name"]) & (orphans["candidate_number"].cast("bigint") == last["number"]), "left")
     return j.select(orphans["cid"], orphans["name"], orphans["candidate_number"], F.col("found").cast("bigint").alias("party_number"))

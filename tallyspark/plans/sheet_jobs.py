@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import load as L
+from tallyspark.plans import place_votes
 from tallyspark.plans.loading import SHARED, LoadPlan
 from tallyspark.plans.store import TallyStore
 from tallyspark.session import new_work_folder
@@ -115,3 +116,15 @@ def delete_sheet_file(spark: SparkSession, folder: str, root: str | None = None,
 
 def relink_candidate_parties(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     return open_store(spark, folder, root).relink_candidate_parties(open_tables(spark, folder).sheet_files)
+
+
+def compact_store(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rewrites the store's visible rows into few files; returns n_rows per table."""
+    store = open_store(spark, folder, root)
+    place_votes.refresh_if_kept(store)
+    return store.compact()
+
+
+def current_place_votes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Votes per ballot type, place and party, kept in the store and brought up to date from the batches since."""
+    return place_votes.refresh_place_votes(open_store(spark, folder, root))

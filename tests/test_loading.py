@@ -139,6 +139,14 @@ def cand_sheet(rows):
     return BOM + "หมายเลข,ชื่อผู้สมัคร,พรรค,คะแนน\n" + "".join(f"{n},{c},{p},{v}\n" for n, c, p, v in rows)
 
 
+def test_very_long_party_names(spark):
+    long = "ก" * 60_000 + "พลัง" + "ข" * 60_000
+    texts = spark.createDataFrame([(long,), ("พลัง",), ("พรรคไทย",)], "party_text string")
+    parties = spark.createDataFrame([(5, long), (7, "ไทยเดิม")], "pid long, name string")
+    got = {r.party_text: (r.pid, r.match_kind) for r in L.resolve_party_texts(texts, parties).collect()}
+    assert got == {long: (5, "exact"), "พลัง": (5, "contains"), "พรรคไทย": (7, "contains")}
+
+
 def test_build_candidates_first_party_wins_and_fills(spark):
     a = f"ก_เขต1_อำเภอข_ตำบลค_หน่วยที่1_{CON}_{labels.SCORES}.csv"
     b = f"ก_เขต1_อำเภอข_ตำบลค_หน่วยที่2_{CON}_{labels.SCORES}.csv"
