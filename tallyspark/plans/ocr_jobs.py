@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.operators import export, ocr, validate
+from tallyspark.operators import export, ocr, repairs, validate
 from tallyspark.session import new_work_folder
 from tallyspark.sources.files import write_text_files
 from tallyspark.sources.tables import open_tables
@@ -176,6 +176,12 @@ def suggest_digit_repairs(spark: SparkSession, folder: str) -> DataFrame:
     return validate.suggest_digit_repairs(p.recovered, p.party_diagnosis)
 
 
+def repair_form_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest repair of every form whose counts do not agree."""
+    p = _plan(spark, folder).materialize(new_work_folder(spark, "form-repairs"))
+    return repairs.repair_form_counts(p.checked, validate.form_verdicts(p.recovered)[2])
+
+
 def _write_and_read(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame:
     df.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
