@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark import labels
 from tallyspark.operators import aggregates as agg
-from tallyspark.operators import audits, charts, clusters, estimates, filters, geo, history, outcomes
+from tallyspark.operators import audits, charts, clusters, estimates, filters, geo, history, neighbours, outcomes, scrutiny
 from tallyspark.sources.tables import open_tables
 
 T = labels.PARTY_LIST
@@ -303,6 +303,41 @@ def unusual_units(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.unusual_units(t.votes, t.locations)
 
 
+def nearest_mapped_places(spark: SparkSession, folder: str, t: str = T, f: filters.Filter | None = F_ALL, k: int = 5) -> DataFrame:
+    """Winners of each mapped place and of the `k` places nearest to it."""
+    tables = open_tables(spark, folder)
+    per_place = agg.party_votes_by_place(tables.votes, tables.locations, tables.parties, tables.candidates, t, f)
+    return neighbours.nearest_mapped_places(tables.coordinates, agg.winner_by_place(per_place), k)
+
+
+# ---------------------------------------------------------------- scrutiny of results
+
+
+def split_ticket_flows(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return scrutiny.split_ticket_flows(t.votes, t.locations, t.parties, t.candidates)
+
+
+def digit_pattern_tests(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return scrutiny.digit_pattern_tests(t.votes, t.locations)
+
+
+def risk_limiting_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return scrutiny.risk_limiting_audit(t.votes, t.locations, t.candidates)
+
+
+def outcome_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return scrutiny.outcome_at_risk(t.votes, t.ballot_stats, t.locations, t.candidates)
+
+
+def lead_changes(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return scrutiny.lead_changes(t.votes, t.locations, t.candidates, t.batches)
+
+
 # ---------------------------------------------------------------- store logs
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.operators import history
 from tallyspark.operators import load as L
 from tallyspark.plans import place_votes
 from tallyspark.plans.loading import SHARED, LoadPlan
@@ -128,3 +129,9 @@ def compact_store(spark: SparkSession, folder: str, root: str | None = None) ->
 def current_place_votes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Votes per ballot type, place and party, kept in the store and brought up to date from the batches since."""
     return place_votes.refresh_place_votes(open_store(spark, folder, root))
+
+
+def failure_resolution(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Whether each failed sheet file was loaded later, from the given log and what jobs on the store `root` added to it."""
+    store = open_store(spark, folder, root)
+    return history.failure_resolution(store.table("failures"), store.table("ledger"))
