@@ -30,6 +30,8 @@ CELLS = 1 << 16
 TOP = 512
 #: How many words a context must have for its own pairs to weigh as much as single words.
 PRIOR = 100.0
+#: So many that few pairs of a text share one, so further shards add little to what is sent back.
+SHARDS = 512
 _NO_ID = -(1 << 63)
 
 
@@ -122,7 +124,7 @@ def domain_scores(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     docs = _marked(docs, wanted)
     models = fitted_models(docs)
-    shards = docs.rdd.getNumPartitions()
+    shards = max(SHARDS, docs.rdd.getNumPartitions())
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each batch of documents a row with what is scored here, then a row of pairs for each shard."""

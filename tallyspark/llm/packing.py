@@ -83,7 +83,9 @@ def token_batches(docs: DataFrame, length: Column, buckets: int = BUCKETS, budge
     # At most 1024 bins for each doubling of the length, whatever the number of documents.
     histogram = light.groupBy(binned(F.col("length")).alias("length")).count().collect()
     bounds = best_bounds([(r["length"], r["count"]) for r in histogram], buckets) or [0]
-    bucket = F.element_at(F.filter(F.array(*[F.lit(b).cast("long") for b in bounds]), lambda b: b >= F.col("length")), 1)
+    first_from = lambda n: F.element_at(F.filter(F.array(*[F.lit(b).cast("long") for b in bounds]), lambda b: b >= n), 1)
+    # The length is bound as a lambda's variable, or it would be worked out again for each bound.
+    bucket = F.get(F.transform(F.array("length"), first_from), F.lit(0))
     keyed = lambda df: df.withColumn("bucket", bucket).withColumn("slice", F.expr(f"place div {step}"))
     ahead = Window.partitionBy("bucket").orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
     starts = (
