@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -39,6 +41,12 @@ LAYOUT = {
 _ROWS = 256
 #: A worker remembers the ids of the last one to two times so many different words, up to 150 MB.
 _KNOWN = 400_000
+#: A word of ASCII letters, and what follows them if that starts with another ASCII character.
+_LETTERS = re.compile(rb"([A-Za-z]+)((?![A-Za-z])[\x00-\x7f].*)?", re.DOTALL)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class Encoder:
@@ -46,7 +54,8 @@ class Encoder:
 
     With `by_word` each distinct word, parted by ASCII white space, is encoded
     once and then looked up. That gives the same ids for tokenizers that drop
-    white space and join nothing across it.
+    white space, join nothing across it and part letters from all else. Where
+    such a tokenizer only lower-cases ASCII letters, they go straight to its model.
     """
 
     def __init__(self, definition: str, by_word: bool):
@@ -56,12 +65,27 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = by_word
+        probe = self.tokenizer.encode("Etaoinshrdlu", add_special_tokens=False).ids
+        self.plain = by_word and probe == [t.id for t in self.tokenizer.model.tokenize("etaoinshrdlu")]
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
     def _encoded(self, texts: list[bytes]) -> Iterator[bytes]:
         found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
-        return (np.array(e.ids, "<u4").tobytes() for e in found)
+        return (_packed(e.ids) for e in found)
+
+    def _learn(self, words: set[bytes]) -> None:
+        parts = {w: m.groups() for w in words if self.plain and (m := _LETTERS.fullmatch(w))}
+        rest = {after for _, after in parts.values() if after}.union(words.difference(parts))
+        new = list(rest.difference(self.known))
+        for k in range(0, len(new), 4096):
+            self.known.update(zip(new[k : k + 4096], self._encoded(new[k : k + 4096])))
+        tokenize = self.tokenizer.model.tokenize
+        for word, (letters, after) in parts.items():
+            letters = letters.lower()
+            if letters not in self.known:
+                self.known[letters] = _packed([t.id for t in tokenize(letters.decode())])
+            self.known[word] = self.known[letters] + (self.known[after] if after else b"")
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:
@@ -72,9 +96,7 @@ class Encoder:
         new = set().union(*words).difference(self.known)
         again = new.intersection(self.older)
         self.known.update((w, self.older[w]) for w in again)
-        new = list(new - again)
-        for k in range(0, len(new), 4096):
-            self.known.update(zip(new[k : k + 4096], self._encoded(new[k : k + 4096])))
+        self._learn(new - again)
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
