@@ -22,8 +22,9 @@ WIDTH, PERCENT = 5, 80
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, learned from all labels, does not call toxic."""
     model = toxicity.learned_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    scored = toxicity.with_scores(docs, model, "toxic_score")
-    return scored.where(F.col("toxic_score") < toxicity.THRESHOLD).select(docs.columns)
+    # Longer than any column's name, so none is replaced.
+    score = "score_" + max(docs.columns, key=len)
+    return toxicity.with_scores(docs, model, score).where(F.col(score) < toxicity.THRESHOLD).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -181,8 +181,10 @@ def redacted(docs: DataFrame) -> DataFrame:
                 if(x.start < s.at, s.out, concat(s.out, substring(text, s.at + 1, x.start - s.at), '{MARK}')) as out),
             s -> concat(s.out, substring(text, s.at + 1)))
         else text end""")
-    kept = [out.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "spans"]
-    return find_secrets(docs.drop("spans")).select(*kept)
+    # A column of `docs` called spans gives way under a name that is longer than any other.
+    own = "own_" + max(docs.columns, key=len)
+    kept = [out.alias(c) if c == "text" else F.col(own).alias(c) if c == "spans" else F.col(c) for c in docs.columns]
+    return find_secrets(docs.withColumnRenamed("spans", own)).select(*kept)
 
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
