@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark import labels
-from tallyspark.functions.columns import base_name, int_array, strip
+from tallyspark.functions.columns import int_array, strip
+from tallyspark.sources.files import list_files, read_files
 
 
 def read_coordinates(coordinates: DataFrame) -> DataFrame:
@@ -38,8 +39,8 @@ def read_coordinate_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_party_logos(spark: SparkSession, folder: str, parties: DataFrame) -> DataFrame:
     """Each party's logo `<party>.jpg` in `folder` as an inline JPEG data URI; null where there is none."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.jpg").load(folder)
-    named = files.select(F.regexp_replace(base_name("path"), r"\.jpg$", "").alias("party"), "content")
+    files = list_files(spark, folder).where(F.col("path").endswith(".jpg") & ~F.col("path").contains("/"))
+    named = read_files(files, folder).select(F.regexp_replace("path", r"\.jpg$", "").alias("party"), "content")
     return parties.select("pid", F.col("name").alias("party")).join(read_party_icons(named), "party", "left").select("pid", "party", "icon_data")
 
 

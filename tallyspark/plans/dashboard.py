@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark import labels
 from tallyspark.operators import aggregates as agg
 from tallyspark.operators import audits, charts, clusters, estimates, filters, geo, history, neighbours, outcomes, scrutiny
-from tallyspark.sources.tables import open_tables
+from tallyspark.sources.tables import Tables, open_tables
 
 T = labels.PARTY_LIST
 F_ALL: dict = {}
@@ -154,76 +154,87 @@ def read_party_icons(spark: SparkSession, folder: str) -> DataFrame:
     return geo.read_party_icons(open_tables(spark, folder).icons)
 
 
-def attach_coordinates(spark: SparkSession, folder: str) -> DataFrame:
-    t = open_tables(spark, folder)
-    return geo.attach_coordinates(agg.ballot_surplus(t.ballot_stats, t.locations, T, F_ALL), t.coordinates)
+def _winners(tables: Tables, t: str, f: filters.Filter) -> DataFrame:
+    return agg.winner_by_place(agg.party_votes_by_place(tables.votes, tables.locations, tables.parties, tables.candidates, t, f))
 
 
-def attach_party_icons(spark: SparkSession, folder: str) -> DataFrame:
-    t = open_tables(spark, folder)
-    kept, _missing = geo.attach_party_icons(winner_by_place(spark, folder), t.coordinates, t.icons)
+def attach_coordinates(spark: SparkSession, folder: str, t: str = T, f: filters.Filter = F_ALL) -> DataFrame:
+    tables = open_tables(spark, folder)
+    return geo.attach_coordinates(agg.ballot_surplus(tables.ballot_stats, tables.locations, t, f), tables.coordinates)
+
+
+def attach_party_icons(spark: SparkSession, folder: str, t: str = T, f: filters.Filter = F_ALL) -> DataFrame:
+    tables = open_tables(spark, folder)
+    kept, _missing = geo.attach_party_icons(_winners(tables, t, f), tables.coordinates, tables.icons)
     return kept
 
 
-def winning_parties_without_icon(spark: SparkSession, folder: str) -> DataFrame:
-    t = open_tables(spark, folder)
-    _kept, missing = geo.attach_party_icons(winner_by_place(spark, folder), t.coordinates, t.icons)
+def winning_parties_without_icon(spark: SparkSession, folder: str, t: str = T, f: filters.Filter = F_ALL) -> DataFrame:
+    """Parties that win a mapped place and so are missing from `winner_map` for lack of a logo."""
+    tables = open_tables(spark, folder)
+    _kept, missing = geo.attach_party_icons(_winners(tables, t, f), tables.coordinates, tables.icons)
     return missing
 
 
-def winner_map(spark: SparkSession, folder: str) -> DataFrame:
-    kept = attach_party_icons(spark, folder)
+def winner_map(spark: SparkSession, folder: str, t: str = T, f: filters.Filter = F_ALL) -> DataFrame:
+    """The winning party of each mapped place for ballot type `t` and filter `f`.
+
+    `geo_join_audit` counts the places left at each stage and
+    `winning_parties_without_icon` names the parties left out, for the same choice.
+    """
+    kept = attach_party_icons(spark, folder, t, f)
     return kept.select("district", "subdistrict", "area", "lat", "lon", "party", "votes", kept["icon.url"].alias("icon"))
 
 
-def surplus_map(spark: SparkSession, folder: str, scale: float = 20.0) -> DataFrame:
-    placed = attach_coordinates(spark, folder)
+def surplus_map(spark: SparkSession, folder: str, scale: float = 20.0, t: str = T, f: filters.Filter = F_ALL) -> DataFrame:
+    placed = attach_coordinates(spark, folder, t, f)
     marked = geo.surplus_markers(placed, scale)
     return marked.select(
         "district", "subdistrict", "area", "lat", "lon", "total_voters", "prepared_ballots", "diff", "abs_diff", "outcome_text", "radius", "color"
     )
 
 
-def surplus_markers(spark: SparkSession, folder: str) -> DataFrame:
-    marked = geo.surplus_markers(attach_coordinates(spark, folder))
+def surplus_markers(spark: SparkSession, folder: str, t: str = T, f: filters.Filter = F_ALL) -> DataFrame:
+    marked = geo.surplus_markers(attach_coordinates(spark, folder, t, f))
     return marked.select("district", "subdistrict", "lat", "lon", "diff", "abs_diff", "radius", "color")
 
 
-def _rate_layer(spark: SparkSession, folder: str, measure: str = "turnout") -> DataFrame:
-    t = open_tables(spark, folder)
-    placed = geo.attach_coordinates(agg.rates_by_place(t.ballot_stats, t.locations, T, F_ALL, measure), t.coordinates)
-    return geo.rate_markers(placed, measure, 20.0, "rate", "all")
+def _rate_layer(spark: SparkSession, folder: str, t: str, f: filters.Filter, measure: str, scale: float) -> DataFrame:
+    tables = open_tables(spark, folder)
+    placed = geo.attach_coordinates(agg.rates_by_place(tables.ballot_stats, tables.locations, t, f, measure), tables.coordinates)
+    return geo.rate_markers(placed, measure, scale, "rate", "all")
 
 
-def rate_markers(spark: SparkSession, folder: str) -> DataFrame:
-    return _rate_layer(spark, folder).select("district", "subdistrict", "lat", "lon", "value", "radius", "color")
+def rate_markers(spark: SparkSession, folder: str, t: str = T, f: filters.Filter = F_ALL, measure: str = "turnout", scale: float = 20.0) -> DataFrame:
+    return _rate_layer(spark, folder, t, f, measure, scale).select("district", "subdistrict", "lat", "lon", "value", "radius", "color")
 
 
-def map_center(spark: SparkSession, folder: str) -> DataFrame:
-    return geo.map_center(_rate_layer(spark, folder))
+def map_center(spark: SparkSession, folder: str, t: str = T, f: filters.Filter = F_ALL, measure: str = "turnout") -> DataFrame:
+    return geo.map_center(_rate_layer(spark, folder, t, f, measure, 20.0))
 
 
-def rate_map(spark: SparkSession, folder: str) -> DataFrame:
-    layer = _rate_layer(spark, folder)
+def rate_map(spark: SparkSession, folder: str, t: str = T, f: filters.Filter = F_ALL, measure: str = "turnout", scale: float = 20.0) -> DataFrame:
+    """Rate `measure` (turnout, valid, invalid or blank) of each mapped place, with its marker and the layer's centre."""
+    layer = _rate_layer(spark, folder, t, f, measure, scale)
     return geo.with_center(layer).select(
         "district", "subdistrict", "area", "lat", "lon", "num", "den", "value", "radius", "color", "center_lat", "center_lon"
     )
 
 
-def geo_join_audit(spark: SparkSession, folder: str, mode: str = "winner") -> DataFrame:
+def geo_join_audit(spark: SparkSession, folder: str, mode: str = "winner", t: str = T, f: filters.Filter = F_ALL) -> DataFrame:
     """Rows at each stage of a map layer; `mode` is `winner`, `surplus` or a rate measure."""
-    t = open_tables(spark, folder)
+    tables = open_tables(spark, folder)
     if mode != "winner":
         if mode == "surplus":
-            raw = agg.ballot_surplus(t.ballot_stats, t.locations, T, F_ALL)
+            raw = agg.ballot_surplus(tables.ballot_stats, tables.locations, t, f)
         else:
-            raw = agg.rates_by_place(t.ballot_stats, t.locations, T, F_ALL, mode)
-        merged = geo.join_coordinates(raw, t.coordinates)
+            raw = agg.rates_by_place(tables.ballot_stats, tables.locations, t, f, mode)
+        merged = geo.join_coordinates(raw, tables.coordinates)
         return geo.stage_counts([("raw", raw), ("merged", merged), ("final", geo.drop_unplaced(merged))])
-    raw = agg.party_votes_by_place(t.votes, t.locations, t.parties, t.candidates, T, F_ALL)
+    raw = agg.party_votes_by_place(tables.votes, tables.locations, tables.parties, tables.candidates, t, f)
     winners = agg.winner_by_place(raw)
-    merged = geo.join_coordinates(winners, t.coordinates)
-    final, _missing = geo.attach_party_icons(winners, t.coordinates, t.icons)
+    merged = geo.join_coordinates(winners, tables.coordinates)
+    final, _missing = geo.attach_party_icons(winners, tables.coordinates, tables.icons)
     return geo.stage_counts([("raw", raw), ("winners", winners), ("merged", merged), ("final", final)])
 
 
@@ -306,8 +317,7 @@ def unusual_units(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_mapped_places(spark: SparkSession, folder: str, t: str = T, f: filters.Filter | None = F_ALL, k: int = 5) -> DataFrame:
     """Winners of each mapped place and of the `k` places nearest to it."""
     tables = open_tables(spark, folder)
-    per_place = agg.party_votes_by_place(tables.votes, tables.locations, tables.parties, tables.candidates, t, f)
-    return neighbours.nearest_mapped_places(tables.coordinates, agg.winner_by_place(per_place), k)
+    return neighbours.nearest_mapped_places(tables.coordinates, _winners(tables, t, f), k)
 
 
 # ---------------------------------------------------------------- scrutiny of results

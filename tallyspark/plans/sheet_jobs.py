@@ -99,6 +99,12 @@ def load_sheet_folder(spark: SparkSession, folder: str, root: str | None = None)
     return open_store(spark, folder, root).load(open_tables(spark, folder).sheet_files)
 
 
+def import_sheet_folder(spark: SparkSession, folder: str, sheets_in: str, root: str | None = None) -> DataFrame:
+    """Loads every sheet found below the folder `sheets_in` into the store; returns path, source_file, status and n_rows."""
+    status = open_store(spark, folder, root).load(sheets.read_sheet_folder(spark, sheets_in))
+    return status.select("path", "source_file", "status", "n_rows")
+
+
 def refresh_corrected_sheets(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     return open_store(spark, folder, root).refresh_corrected(open_tables(spark, folder).sheet_files)
 

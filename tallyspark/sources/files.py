@@ -1,9 +1,10 @@
-"""Writing text files with exact names from a DataFrame, in parallel.
+"""Files with exact names as rows of a DataFrame, read and written in parallel.
 
-Spark's own writers choose part-file names; sheets need their conventional
-names, so each task writes its rows' files through Arrow's filesystem layer
-(local paths, HDFS or object stores alike). Writes are whole-file overwrites
-of deterministic content, so a retried task leaves the same result.
+Spark's own writers choose part-file names, and its readers pass over names
+that start with `_` or `.`. Sheets and logos may have any name, so tasks list,
+read and write them through Arrow's filesystem layer (local paths, HDFS or
+object stores alike). Writes are whole-file overwrites of deterministic
+content, so a retried task leaves the same result.
 """
 
 from __future__ import annotations
@@ -12,13 +13,67 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.session import written
+from tallyspark.sources.tables import spread
+
+_LISTED = "path string, is_folder boolean, size long, modified_at timestamp"
+
+
+def _uri(root: str) -> str:
+    root = root.rstrip("/")
+    return root if "://" in root else re.sub(r"^(file:)?(?=/)", "file://", root)
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below a folder at any depth, whatever its name: path below `root`, size and modified_at.
+
+    The folders of one level are listed side by side, then those of the next.
+    """
+    root = _uri(root)
+
+    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        filesystem, base = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            for folder in batch["path"]:
+                found = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
+                rows = [(f"{folder}/{x.base_name}".lstrip("/"), x.type == fs.FileType.Directory, x.size, x.mtime) for x in found]
+                yield pd.DataFrame(rows, columns=["path", "is_folder", "size", "modified_at"])
+
+    level, files = spark.createDataFrame([("",)], "path string"), None
+    while files is None or not level.isEmpty():
+        found = written(spread(level, "path").mapInPandas(entries, _LISTED), "listed-files")
+        own = found.where(~F.col("is_folder")).drop("is_folder")
+        files = own if files is None else files.unionByName(own)
+        level = found.where("is_folder").select("path")
+    return files
+
+
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """`files` of `list_files` with their bytes as `content`, read once, so that all later steps see one state of each file."""
+    root = _uri(root)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        filesystem, base = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            for k in range(len(batch)):
+                row = batch.iloc[k : k + 1]
+                with filesystem.open_input_stream(f"{base}/{row['path'].iloc[0]}", compression=None) as f:
+                    yield row.assign(content=[f.read()])
+
+    rows = files.select("path", "size", "modified_at")
+    return written(spread(rows, "path").mapInPandas(read, "path string, size long, modified_at timestamp, content binary"), "read-files")
+
 
 def write_text_files(df: DataFrame, root: str, path_col: str = "target_path", content_col: str = "content") -> DataFrame:
     """Write each row's content (text as UTF-8, or bytes) to `<root>/<path>`; returns (path, n_bytes) of the written files."""
-    root = re.sub(r"^(file:)?(?=/)", "file://", root.rstrip("/")) if "://" not in root else root.rstrip("/")
+    root = _uri(root)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs

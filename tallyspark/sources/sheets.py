@@ -20,17 +20,13 @@ from pyspark.sql.types import ArrayType, StringType
 
 from tallyspark import labels
 from tallyspark.functions.columns import base_name, let, remove_all, strip
+from tallyspark.sources.files import list_files, read_files
 from tallyspark.sources.tables import spread
 
 
-def list_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files under a folder as (path, size, modified_at, content)."""
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", F.col("length").alias("size"), F.col("modificationTime").alias("modified_at"), "content")
-    )
+def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The `.csv` files below a folder as (path below it, size, modified_at, content)."""
+    return read_files(list_files(spark, folder).where(F.col("path").endswith(".csv")), folder)
 
 
 def load_priority(source_file: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from tallyspark import labels
@@ -9,6 +11,7 @@ from tallyspark.operators import geo
 from tallyspark.operators.load import relink_candidate_parties
 from tallyspark.plans import dashboard
 from tallyspark.sources.sheets import sheet_records
+from tallyspark.sources.tables import open_tables
 
 from .test_loading import sheet_rows
 
@@ -53,3 +56,34 @@ def test_relink_fills_only_missing_parties(spark):
     parties = spark.createDataFrame([(7, "Blue Sky"), (8, "Red")], "pid long, name string")
     got = {r.cid: r.party_number for r in relink_candidate_parties(people, parties, sheet_records(files)).collect()}
     assert got == {"n": 7, "o": None}
+
+
+@pytest.mark.parametrize("kind", [labels.PARTY_LIST, labels.CONSTITUENCY])
+def test_winner_map_of_one_province(spark, data_dir, kind):
+    folder = f"{data_dir}/sf0.001"
+    t = open_tables(spark, folder)
+    one = {"province": [t.locations.agg({"province": "min"}).first()[0]]}
+    votes = Counter()
+    names = {r.pid: r.name for r in t.parties.collect()}
+    people = {r.cid: r.party_number for r in t.candidates.collect()}
+    places = {r.lid: (r.district, r.subdistrict) for r in t.locations.where(t.locations.province == one["province"][0]).collect() if r.district and r.subdistrict}
+    for r in t.votes.where(t.votes.election_type == kind).collect():
+        party = names.get(r.party_key if kind == labels.PARTY_LIST else people.get(r.candidate_key))
+        if r.location_key in places and party:
+            votes[places[r.location_key], party] += r.votes_received
+    got = dashboard.winner_map(spark, folder, kind, one).collect()
+    most = {}
+    for (place, _), n in votes.items():
+        most[place] = max(n, most.get(place, n))
+    assert got
+    for r in got:
+        assert r.votes == votes[(r.district, r.subdistrict), r.party] == most[r.district, r.subdistrict]
+    stages = {r.stage: r.n_rows for r in dashboard.geo_join_audit(spark, folder, "winner", kind, one).collect()}
+    assert stages["final"] == len(got)
+
+
+def test_rate_map_of_a_measure(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    rows = dashboard.rate_map(spark, folder, labels.CONSTITUENCY, {}, "invalid", 10.0).collect()
+    assert rows and all(r.radius == pytest.approx(r.value * 50) and tuple(r.color) == tuple(labels.COLOR_INVALID_RATE) for r in rows)
+    assert {(r.center_lat, r.center_lon) for r in rows} == {tuple(dashboard.map_center(spark, folder, labels.CONSTITUENCY, {}, "invalid").first())}
