@@ -76,7 +76,8 @@ def similar_components(members: DataFrame, percent: int) -> DataFrame:
         keys = ("family", "block", "chunk")
         return dealt.repartition(*keys).groupBy(*keys).applyInPandas(_linker(percent), "a long, b long")
 
-    sizes = members.groupBy("family").agg(F.count(F.lit(1)).alias("n"))
+    # Written tables have a known size, so small ones are sent to the sets, which then stay in place.
+    sizes = written(members.groupBy("family").agg(F.count(F.lit(1)).alias("n")), "set-sizes")
     rows = members.join(sizes, "family").withColumn("blocks", blocks_of(F.col("n"))).withColumn("own", spread(F.col("blocks"), 1))
     rows = rows.withColumn("component", F.col("id")).withColumn("probe", F.lit(True)).withColumn("chunk", F.lit(0).cast("long"))
     anchors = rows.where((F.col("blocks") > 1) & (spread(F.ceil(F.col("n") / ANCHORS), 2) == 0)).withColumn("block", every(F.col("blocks")))
@@ -118,7 +119,7 @@ def similar_components(members: DataFrame, percent: int) -> DataFrame:
 
 def verified_components(docs: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
     """Components `id`, `component` of the candidate links `a`, `b` that hold on the whole texts of `docs`."""
-    families = connected_components(candidates).withColumnRenamed("component", "family")
+    families = written(connected_components(candidates).withColumnRenamed("component", "family"), "set-families")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
