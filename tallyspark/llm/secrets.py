@@ -48,15 +48,16 @@ def _matches(docs: DataFrame) -> DataFrame:
     return docs.select("*", find(ASSIGN).alias("found1"), find(ACCESS).alias("found2"), find(HEX).alias("found3"), coded.alias("found4"))
 
 
-def _placed(found: str, kind: int) -> Column:
-    """The matches of one kind as spans in code points. Each is searched from the end of the one before."""
+def _placed(found: str, kind: int, pattern: str) -> Column:
+    """The matches of one kind as spans in code points. Their places follow from the text between them."""
+    quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
     return F.expr(f"""
         case when size({found}) > 0 then aggregate(
-            {found},
-            struct(1 as at, cast(array() as array<{_SPAN}>) as spans),
+            zip_with(slice(split(text, '{quoted}'), 1, size({found})), {found}, (gap, x) -> struct(length(gap) as gap, x)),
+            struct(0 as at, cast(array() as array<{_SPAN}>) as spans),
             (s, m) -> struct(
-                locate(m, text, s.at) + length(m) as at,
-                array_append(s.spans, struct(locate(m, text, s.at) - 1 as start, {kind} as kind, locate(m, text, s.at) - 1 + length(m) as end, m as found)) as spans),
+                s.at + m.gap + length(m.x) as at,
+                array_append(s.spans, struct(s.at + m.gap as start, {kind} as kind, s.at + m.gap + length(m.x) as end, m.x as found)) as spans),
             s -> s.spans)
         else cast(array() as array<{_SPAN}>) end""")
 
@@ -160,7 +161,7 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     levels = random_levels(docs, false_share)
     level = " ".join(f"when x.code = {c} and x.band = {b} then {p}D" for (c, b), p in levels.items())
     accepted = f"x.p >= case {level} end" if level else "false"
-    by_pattern = F.concat(F.filter(_placed("found1", 1), lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 6), _placed("found2", 2), _placed("found3", 3))
+    by_pattern = F.concat(F.filter(_placed("found1", 1, ASSIGN), lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 6), _placed("found2", 2, ACCESS), _placed("found3", 3, HEX))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     return (
         _matches(rows)

@@ -108,3 +108,13 @@ def test_top_scores(spark, n):
             scores = sorted((-sum(a * b for a, b in zip(ints[q], ints[v])), v) for v in ints if v != q)[:10]
             want += [(q, k, v, -s) for k, (s, v) in enumerate(scores, 1)]
     assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_many_secrets_in_one_text(spark):
+    # Made-up credentials for the test.
+    piece = "ключ password='hunter2%04d' aKIA AKIA" + "Z9" * 9 + " " + "0a" * 13 + "\n"
+    text = "".join(piece % k if "%" in piece else piece for k in range(4000))
+    spans = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans
+    sure = [s for s in spans if s.kind < 4]
+    assert len(sure) == 3 * 4000 and all(text[s.start : s.end] == s.found for s in sure)
+    assert sure == sorted(sure, key=lambda s: s.start)
