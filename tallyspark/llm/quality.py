@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,6 +19,8 @@ from tallyspark.sources.tables import read_table
 MAX_ROWS = 8_000
 THRESHOLD = 0.3
 BLOCK = 1024
+#: So many blocks of each label, 8 MB at most, make its dictionary.
+MAX_BLOCKS = 8_192
 DICTIONARY = 256 * 1024
 
 
@@ -56,9 +59,18 @@ class QualityModel:
         return probability(self.line[0] + self.line[1] * np.array([self.difference(t.as_py()) for t in texts], float))
 
 
-def _dictionary(texts: list[bytes]) -> bytes:
-    """A dictionary of the texts' blocks; their plain bytes where there are too few to train one."""
-    blocks = [b for t in texts for b in _blocks(t)[:8]]
+def _training_blocks(sample: DataFrame, good: bool) -> list[bytes]:
+    """At most `MAX_BLOCKS` blocks of one label's texts, picked by hash from all places of the whole texts."""
+    last = F.floor((F.octet_length("text") - 1) / BLOCK)
+    block = lambda k: F.substring(F.col("text").cast("binary"), k * BLOCK + 1, F.lit(BLOCK))
+    own = sample.where((F.col("label") > 0) == good).where(F.octet_length("text") > 0)
+    blocks = own.select("doc_id", F.posexplode(F.transform(F.sequence(F.lit(0), last.cast("int")), block)).alias("k", "block"))
+    picked = blocks.orderBy(F.xxhash64("doc_id", "k"), "doc_id", "k").limit(MAX_BLOCKS)
+    return [bytes(r.block) for r in picked.select("block").collect()]
+
+
+def _dictionary(blocks: list[bytes]) -> bytes:
+    """A dictionary of the blocks; their plain bytes where there are too few to train one."""
     try:
         return zstandard.train_dictionary(min(DICTIONARY, sum(map(len, blocks)) // 4), blocks).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -68,18 +80,24 @@ def _dictionary(texts: list[bytes]) -> bytes:
 def learned_quality(docs: DataFrame, labels: DataFrame, use: Column | None = None, max_rows: int = MAX_ROWS) -> QualityModel:
     """The model learned from `labels.quality` of at most `max_rows` documents.
 
-    Half of them make the dictionaries, an equal number of bytes of each label;
-    the other half calibrates the score. The sample is small enough for the driver.
+    Half of them make the dictionaries, an equal number of blocks of each label;
+    the other half calibrates the score. Only blocks and numbers reach the
+    driver, so texts may be of any length.
     """
     sample = written(labelled_sample(docs, labels, "quality", F.lit(True) if use is None else use, max_rows), "quality-sample")
-    rows = sample.withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(2))).orderBy("doc_id").toPandas()
-    texts = [t.encode() for t in rows["text"]]
-    label, half = rows["label"].to_numpy() > 0, rows["half"].to_numpy() == 0
-    kinds = [[t for t, q, h in zip(texts, label, half) if h and q == k] for k in (True, False)]
+    half = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(2))
+    kinds = [_training_blocks(sample.where(half == 0), good) for good in (True, False)]
     n = min(map(len, kinds))
     model = QualityModel(*(_dictionary(k[: n or None]) for k in kinds), np.zeros(2))
-    rest = np.flatnonzero(~half)
-    model.line = fit_logistic(np.array([[model.difference(texts[k])] for k in rest]).reshape(-1, 1), label[rest].astype(float), ridge=1e-3)
+
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            saved = [model.difference(t.as_py().encode()) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(saved, pa.float64())], ["doc_id", "label", "saved"])
+
+    rest = sample.where(half == 1).select(F.col("doc_id").cast("long"), F.col("label").cast("long"), "text")
+    rows = rest.mapInArrow(differences, "doc_id long, label long, saved double").toPandas().sort_values("doc_id")
+    model.line = fit_logistic(rows[["saved"]].to_numpy(float), (rows["label"] > 0).to_numpy(float), ridge=1e-3)
     return model
 
 
