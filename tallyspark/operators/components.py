@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.session import work_root
+from tallyspark.session import work_root, written
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     map once more, and contracts the edges with it. A round at least halves the
     labels that still have edges, so even a long chain ends after a
     logarithmic number of rounds. Rounds go on until no edge joins two labels.
-    Edges with a null end are ignored. Lineage is cut by reliable checkpoints.
+    Edges with a null end are ignored. Lineage is cut by reliable checkpoints and written tables.
     """
     work_root(edges.sparkSession)
     rest = (
@@ -36,7 +36,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
             .checkpoint()
         )
         further = lowest.select(F.col("id").alias("to"), F.col("to").alias("root"))
-        jump = lowest.join(further, "to").select("id", "root").checkpoint()
+        # One label may belong to most vertices; a written table of known size is sent to them while it is small.
+        jump = written(lowest.join(further, "to").select("id", "root"), "component-jumps")
         labels = (
             labels.join(jump.withColumnRenamed("id", "component"), "component", "left")
             .select("id", F.coalesce("root", "component").alias("component"))
