@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tallyspark.session import written
 from tallyspark.sources.tables import spread
 
+#: The longest name that local disks and HDFS take, in bytes.
+NAME_BYTES = 255
 _LISTED = "path string, is_folder boolean, size long, modified_at timestamp"
 
 
@@ -71,22 +73,48 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
     return written(spread(rows, "path").mapInPandas(read, "path string, size long, modified_at timestamp, content binary"), "read-files")
 
 
+def nested_name(path: str) -> str:
+    """`path` with a last name of any length: one too long for a disk goes on below a folder `<its start>+`.
+
+    So the whole name can still be read off the path, and no two names meet.
+    """
+    folder, slash, name = path.rpartition("/")
+    parts = []
+    while len(name.encode("utf-8")) > NAME_BYTES:
+        start = name.encode("utf-8")[: NAME_BYTES - 1].decode("utf-8", "ignore")
+        parts, name = [*parts, f"{start}+"], name[len(start) :]
+    return folder + slash + "/".join([*parts, name])
+
+
 def write_text_files(df: DataFrame, root: str, path_col: str = "target_path", content_col: str = "content") -> DataFrame:
-    """Write each row's content (text as UTF-8, or bytes) to `<root>/<path>`; returns (path, n_bytes) of the written files."""
+    """Write each row's content (text as UTF-8, or bytes) to `<root>/<path>`; returns (path, n_bytes) of the written files.
+
+    Where the store refuses a name for its length, the file goes to its `nested_name`.
+    """
     root = _uri(root)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
         filesystem, base = fs.FileSystem.from_uri(root)
+
+        def put(rel: str, data: bytes) -> None:
+            full = f"{base}/{rel}"
+            filesystem.create_dir(full.rsplit("/", 1)[0], recursive=True)
+            with filesystem.open_output_stream(full) as f:
+                f.write(data)
+
         for batch in batches:
             out = []
             for rel, text in zip(batch[path_col], batch[content_col]):
                 data = text.encode("utf-8") if isinstance(text, str) else bytes(text)
-                full = f"{base}/{rel}"
-                filesystem.create_dir(full.rsplit("/", 1)[0], recursive=True)
-                with filesystem.open_output_stream(full) as f:
-                    f.write(data)
+                try:
+                    put(rel, data)
+                except OSError:
+                    if nested_name(rel) == rel:
+                        raise
+                    rel = nested_name(rel)
+                    put(rel, data)
                 out.append((rel, len(data)))
             yield pd.DataFrame(out, columns=["path", "n_bytes"])
 

@@ -7,7 +7,7 @@ from pathlib import Path
 from tallyspark import labels
 from tallyspark.operators import geo
 from tallyspark.plans import sheet_jobs
-from tallyspark.sources.files import list_files, read_files
+from tallyspark.sources.files import list_files, read_files, write_text_files
 
 
 def _write(root: Path, files: dict[str, bytes]) -> None:
@@ -26,6 +26,15 @@ def test_names_that_readers_hide(spark, tmp_path):
     assert list_files(spark, str(tmp_path / "empty")).count() == 0
 
 
+def test_names_longer_than_a_disk_takes(spark, tmp_path):
+    names = ["a/" + "ก" * 85, "a/" + "ก" * 84 + "xyz.csv", "a/" + "ก" * 84 + "xyw.csv", "ข" * 200]
+    df = spark.createDataFrame([(n, n) for n in names], "target_path string, content string")
+    written = {r.path: r.n_bytes for r in write_text_files(df, str(tmp_path / "out")).collect()}
+    found = read_files(list_files(spark, str(tmp_path / "out")), str(tmp_path / "out")).collect()
+    assert {r.path: r.size for r in found} == written and names[0] in written
+    assert {r.path.replace("+/", ""): bytes(r.content).decode() for r in found} == {n: n for n in names}
+
+
 def test_logos_of_parties_with_any_name(spark, tmp_path):
     _write(tmp_path, {"_A.jpg": b"ab", ".B.jpg": b"ab", "x/C.jpg": b"ab"})
     parties = spark.createDataFrame([(1, "_A"), (2, ".B"), (3, "C")], "pid long, name string")
