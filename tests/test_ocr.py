@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,9 @@ from hypothesis import strategies as st
 from tallyspark import labels
 from tallyspark.functions.thai_numbers import correct_number_word, spell_number, words_to_number
 from tallyspark.operators import ocr, validate
+from tallyspark.plans import ocr_jobs
 from tallyspark.plans.ocr_jobs import OcrPlan
+from tallyspark.session import work_root
 
 PL, CON = labels.PARTY_LIST, labels.CONSTITUENCY
 UNIT = "ก_เขต1_อำเภอข_ตำบลค_หน่วยที่1"
@@ -175,3 +178,21 @@ def test_exported_sheets_load_back_as_counts(spark):
     assert len(stats) == 1
     assert (stats[0].total_voters, stats[0].voters_turnout) == (digits[(labels.CHECK, 1)], digits[(labels.CHECK, 2)])
     assert {r.status for r in plan.status.collect()} == {"loaded"}
+
+
+def _long_unit_files(spark, tmp_path, job):
+    """Names of the sheets that `job` reports as found, and those on disk, for a made-up unit whose sheet names exceed 255 bytes."""
+    unit = f"ก_เขต1_อำเภอ{'ข' * 40}_ตำบลค_หน่วยที่1"
+    responses(spark, [(f"{unit}_{PL}", 1, 200, T, body(PAGE1))]).write.parquet(f"{tmp_path}/ocr_responses.parquet")
+    spark.createDataFrame([(unit, "/s/a.pdf", 4)], "unit_id string, path string, n_pages int").write.parquet(f"{tmp_path}/manifest.parquet")
+    templates(spark).write.parquet(f"{tmp_path}/templates.parquet")
+    before = set(Path(work_root(spark).removeprefix("file:")).glob("*"))
+    found = {r.source_file for r in job(spark, str(tmp_path)).where("found").collect()}
+    made = set(Path(work_root(spark).removeprefix("file:")).glob("*")) - before
+    paths = [str(f).replace("+/", "") for folder in made for f in folder.rglob("*.csv") if f.is_file()]
+    return found, {p.rsplit("/", 1)[1] for p in paths}
+
+
+def test_publishing_sheets_with_long_names(spark, tmp_path):
+    found, on_disk = _long_unit_files(spark, tmp_path, ocr_jobs.publish_sheets)
+    assert len(found) == 2 and max(len(n.encode()) for n in found) > 255 and on_disk == found
