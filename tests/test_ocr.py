@@ -196,3 +196,8 @@ def _long_unit_files(spark, tmp_path, job):
 def test_publishing_sheets_with_long_names(spark, tmp_path):
     found, on_disk = _long_unit_files(spark, tmp_path, ocr_jobs.publish_sheets)
     assert len(found) == 2 and max(len(n.encode()) for n in found) > 255 and on_disk == found
+
+
+def test_exporting_forms_with_long_names(spark, tmp_path):
+    found, on_disk = _long_unit_files(spark, tmp_path, ocr_jobs.ocr_forms_to_sheets)
+    assert len(found) == 2 and max(len(n.encode()) for n in found) > 255 and on_disk == found
