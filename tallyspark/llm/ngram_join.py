@@ -1,10 +1,10 @@
 """Link documents whose sets of word n-grams have a high Jaccard similarity.
 
-A grouped prefix join. Documents with equal sets are one class. Two similar
-sets share one of their rarest n-grams, so only those are posted, once for all
-classes with the same rarest n-grams and size. Groups that share a posting and
-fit in size are candidates; the members of candidate groups are then verified
-on their whole sets. Nothing is approximate but hashing n-grams to 64 bits.
+A prefix join. Documents with equal sets are one class. Two similar sets share
+one of their rarest n-grams, so only those are posted. Sets that share a
+posting and fit in size and parity bits are candidates, and candidates are then
+verified on their whole sets. Nothing is approximate but hashing n-grams to 64
+bits.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,10 @@ from tallyspark.sources.tables import read_table
 WIDTH = 3
 PERCENT = 90
 CELLS = 1 << 20
-#: Postings shared by more groups than this are linked through their first group only.
-PAIRED = 24
+#: An n-gram that more sets hold is dealt out in blocks of this many.
+BLOCK = 8192
+#: Sets compared in one call, about.
+BUCKET = 30_000
 
 
 def ngram_counts(docs: DataFrame, width: int) -> np.ndarray:
@@ -80,35 +83,75 @@ def prefix_sets(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema)
 
 
+def _folded(bits: list[np.ndarray]) -> dict[int, np.ndarray]:
+    """For each length of the parity arrays: all arrays at least that long, combined down to it, by position."""
+    sizes = np.array([len(x) for x in bits])
+    found = {}
+    for size in np.unique(sizes).tolist():
+        found[size] = np.zeros((len(bits), size), np.uint64)
+        for own in np.unique(sizes[sizes >= size]).tolist():
+            rows = np.flatnonzero(sizes == own)
+            wide = np.concatenate([bits[k] for k in rows]).view(np.uint64).reshape(len(rows), own // size, size)
+            found[size][rows] = np.bitwise_xor.reduce(wide, axis=1)
+    return found
+
+
+def _near_linker(percent: int):
+    """Links between sets that share a `cell` and may be similar, by their sizes and parity bits.
+
+    Every set meets all others of its cell. Links that join parts already
+    joined are left out, so there are fewer links than rows.
+    """
+    apart = (100 - percent) / (100 + percent)
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("cell")
+        cell, ids, n = (rows[c].to_numpy() for c in ("cell", "id", "n"))
+        bits = _folded(rows["bits"].to_list())
+        words = np.array([len(x) for x in rows["bits"]])
+        first, last = np.searchsorted(cell, cell), np.searchsorted(cell, cell, side="right")
+        part, links = np.arange(len(rows)), []
+        here, step = np.arange(len(rows)), 1
+        while len(here := here[here + step < last[here]]):
+            a, b = here, here + step
+            near = (part[a] != part[b]) & (n[a] * 100 >= n[b] * percent) & (n[b] * 100 >= n[a] * percent)
+            a, b = a[near], b[near]
+            level = np.minimum(words[a], words[b])
+            for size in np.unique(level).tolist():
+                x, y = a[level == size], b[level == size]
+                differ = np.bitwise_count(bits[size][x] ^ bits[size][y]).sum(axis=1, dtype=np.int64)
+                fit = differ <= (n[x] + n[y]) * apart
+                for i, j in zip(x[fit].tolist(), y[fit].tolist()):
+                    if part[i] != part[j]:
+                        links.append((ids[i], ids[j]))
+                        own = part[first[i] : last[i]]
+                        own[own == part[j]] = part[i]
+            step += 1
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    return link
+
+
 def candidate_links(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Links `a`, `b` that hold together every similar pair of classes.
 
     `sets` comes from `prefix_sets`. `classes` names each distinct set by one
-    of its documents, `id`, with `n` and `same`, a hash of its prefix.
+    of its documents, `id`. Sets that share an n-gram of their prefixes meet in
+    one place; a link needs fitting sizes and parity bits, however many share it.
     """
-    named = classes.groupBy("n", "same").agg(F.min("id").alias("group"), F.count(F.lit(1)).alias("members"))
-    within = classes.join(named.where(F.col("members") > 1), ["n", "same"]).select(F.col("group").alias("a"), F.col("id").alias("b"))
-    # Members of a group may differ in other n-grams; only a group of one has bits to go by.
-    bits = F.when(F.col("members") == 1, F.col("bits")).alias("bits")
-    groups = written(sets.join(named.drop("n", "same"), F.col("doc_id") == F.col("group")).select("group", "n", "prefix", bits), "ngram-groups")
-    postings = groups.select("group", "n", F.explode("prefix").alias("gram"))
-    shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("groups"), F.min("group").alias("first")).where(F.col("groups") > 1)
-    postings = written(postings.join(shared, "gram"), "ngram-postings")
-    often = postings.where(F.col("groups") > PAIRED).select(F.col("first").alias("a"), F.col("group").alias("b"))
-    seldom = postings.where(F.col("groups") <= PAIRED).select("gram", "group", "n")
-    other = seldom.select("gram", F.col("group").alias("b"), F.col("n").alias("m"))
-    near_size = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
-    pairs = seldom.withColumnRenamed("group", "a").join(other, "gram").where((F.col("a") < F.col("b")) & near_size).select("a", "b", "n", "m").distinct()
-    side = lambda name: groups.select(F.col("group").alias(name), F.col("bits").alias(f"{name}_bits"))
-    # The halves of the longer array, combined, are what the set would have at the shorter length.
-    apart = F.expr("""
-        aggregate(sequence(0, least(size(a_bits), size(b_bits)) - 1), 0, (s, k) -> s + bit_count(
-            a_bits[k] ^ b_bits[k]
-            ^ if(size(a_bits) > size(b_bits), a_bits[k + size(b_bits)], 0L)
-            ^ if(size(b_bits) > size(a_bits), b_bits[k + size(a_bits)], 0L)))""")
-    most = (F.col("n") + F.col("m")) * (100 - percent) / (100 + percent)
-    fit = pairs.join(side("a"), "a").join(side("b"), "b").where(F.coalesce(apart <= most, F.lit(True))).select("a", "b")
-    return fit.unionByName(often).unionByName(within)
+    named = sets.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi").where(F.col("n") > 0)
+    postings = named.select(F.col("doc_id").alias("id"), "n", "bits", F.explode("prefix").alias("gram"))
+    held = written(postings.groupBy("gram").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") > 1), "ngram-holders")
+    buckets = held.agg(F.sum("held")).first()[0] or 0
+    buckets = buckets // BUCKET + 1
+    # An n-gram of very many sets is dealt out in pairs of blocks, so that any two sets still meet.
+    often = held.where(F.col("held") > BLOCK).select("gram", F.ceil(F.col("held") / BLOCK).alias("blocks"))
+    dealt = postings.join(often, "gram", "left").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    other = F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    dealt = dealt.select("id", "n", "bits", "gram", "own", F.explode(other).alias("other"))
+    cell = F.when(F.col("own").isNull(), F.col("gram")).otherwise(F.xxhash64("gram", F.least("own", "other"), F.greatest("own", "other")))
+    dealt = dealt.select("id", "n", "bits", cell.alias("cell")).withColumn("bucket", F.pmod(F.xxhash64("cell"), F.lit(buckets)))
+    return written(dealt.groupBy("bucket").applyInPandas(_near_linker(percent), "a long, b long"), "ngram-links")
 
 
 def ngram_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -124,7 +167,7 @@ def ngram_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT
     sets = written(prefix_sets(docs, ngram_counts(docs, width), width, percent), "ngram-sets")
     classes = (
         sets.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
-        .groupBy("n", "one", "two", F.xxhash64("prefix").alias("same"))
+        .groupBy("n", "one", "two")
         .agg(F.min("doc_id").alias("id"))
     )
     classes = written(classes, "ngram-classes")

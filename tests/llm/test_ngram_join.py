@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tallyspark.llm import families, ngram_join
+from tallyspark.operators.components import connected_components
 
 
 def _sets(text):
@@ -83,3 +85,25 @@ def test_set_that_probes_and_is_met_still_probes():
     for block in (rows, rows[::-1]):
         links = families._linker(80)(pd.DataFrame(block, columns=["id", "items", "component", "probe"]))
         assert links.values.tolist() == [[1, 2]]
+
+
+def _shared_sentences(n):
+    rng = random.Random(3)
+    lines = [" ".join("".join(rng.choice("abcde") for _ in range(4)) for _ in range(12)) for _ in range(8)]
+    return [(i, " ".join(rng.sample(lines, 4))) for i in range(n)]
+
+
+def test_unlike_texts_of_shared_sentences_are_no_candidates(spark):
+    docs = spark.createDataFrame(_shared_sentences(150), "doc_id long, text string")
+    sets = ngram_join.prefix_sets(docs, ngram_join.ngram_counts(docs, 3), 3, 90)
+    classes = sets.selectExpr("doc_id as id", "n", "xxhash64(prefix) as same")
+    families_of = connected_components(ngram_join.candidate_links(sets, classes, 90))
+    largest = max(Counter(r.component for r in families_of.collect()).values())
+    assert largest == max(Counter(c for _, _, c in _expected(_shared_sentences(150))).values())
+
+
+def test_ngrams_of_many_texts_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", 8)
+    rows = _shared_sentences(100) + [(1000 + i, t) for i, t in _texts(4, 20)]
+    got = sorted(map(tuple, ngram_join.ngram_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert got == _expected(rows)
