@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
+
+from pyspark.sql import functions as F
 
 from tallyspark import labels
 from tallyspark.functions.counts import coerce_count, count_was_coerced
@@ -190,3 +194,12 @@ def test_quarantine_and_status(spark):
     assert {r.filename for r in plan.failures.collect()} == {nocol, "a_b_c_check.csv"}
     votes = plan.votes.orderBy("row_no").collect()
     assert [(v.party_key, v.votes_received) for v in votes] == [(1, 3), (2, 0)]
+
+
+def test_csv_records_as_python_reads_them(spark):
+    """Files with and without quotes give the records of Python's csv module, few files at a time in Python."""
+    texts = ["", "\n", "a,b\r\nc,\r\r,\n\n , x\n", "a\x0b,b\x85c ,d\n\te", "a,\"b,\nc\"\r\n\"\"\"q\"\"\",x\n\n", "a\"b,c", None, ",", "\x00,1\n2"]
+    want = [None if t is None else [r for r in csv.reader(io.StringIO(t, newline="")) if r] for t in texts]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, text string").select("k", sheets.csv_records(F.col("text")).alias("r"))
+    assert [r.r for r in df.orderBy("k").collect()] == want
+    assert "ArrowEvalPython" not in df._jdf.queryExecution().executedPlan().toString()
