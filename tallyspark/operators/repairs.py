@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import product
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +22,10 @@ from tallyspark import labels
 #: Check items in the ballot arithmetic: received, used, valid, invalid, blank and left over.
 RECEIVED, USED, VALID, INVALID, BLANK, LEFT = 3, 4, 5, 6, 7, 8
 _CHANGES = "array<struct<section:string,item_no:int,digit:bigint,repaired:bigint>>"
+_CHANGE = pa.struct([("section", pa.string()), ("item_no", pa.int32()), ("digit", pa.int64()), ("repaired", pa.int64())])
+_REPAIRS = pa.schema([("form_id", pa.string()), ("verdict", pa.string()), ("n_changes", pa.int32()), ("certain", pa.bool_()), ("changes", pa.list_(_CHANGE))])
+#: Forms repaired in one go.
+FORMS = 200
 
 
 def _score_values(digit: int | None, word_value: int | None, valid: int) -> set[int]:
@@ -99,15 +103,16 @@ def repair_form_counts(checked: DataFrame, verdicts: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("section", "item_no", "digit", "word_value"))).alias("entries"))
     )
 
-    def repair(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            plain = lambda entries: [(e["section"], e["item_no"], *(None if pd.isna(e[c]) else int(e[c]) for c in ("digit", "word_value"))) for e in entries]
-            found = [fewest_changes(plain(entries)) for entries in frame["entries"]]
-            names = ("section", "item_no", "digit", "repaired")
-            yield frame[["form_id", "verdict"]].assign(
-                n_changes=pd.array([n for n, _, _ in found], "Int32"),
-                certain=pd.array([c for _, c, _ in found], "boolean"),
-                changes=[[dict(zip(names, change)) for change in changes] for _, _, changes in found],
-            )
-
-    return forms.mapInPandas(repair, f"form_id string, verdict string, n_changes int, certain boolean, changes {_CHANGES}")
+    def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # A form's entries take far more memory as Python objects, so few forms are unpacked at a time.
+            for start in range(0, batch.num_rows, FORMS):
+                rows = []
+                for form in batch.slice(start, FORMS).to_pylist():
+                    entries = [(e["section"], e["item_no"], e["digit"], e["word_value"]) for e in form.pop("entries")]
+                    n_changes, certain, changes = fewest_changes(entries)
+                    names = ("section", "item_no", "digit", "repaired")
+                    rows.append({**form, "n_changes": n_changes, "certain": certain, "changes": [dict(zip(names, c)) for c in changes]})
+                yield pa.RecordBatch.from_pylist(rows, schema=_REPAIRS)
+
+    return forms.mapInArrow(repair, f"form_id string, verdict string, n_changes int, certain boolean, changes {_CHANGES}")
