@@ -140,17 +140,19 @@ def candidate_links(sets: DataFrame, classes: DataFrame, percent: int) -> DataFr
     one place; a link needs fitting sizes and parity bits, however many share it.
     """
     named = sets.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi").where(F.col("n") > 0)
-    postings = named.select(F.col("doc_id").alias("id"), "n", "bits", F.explode("prefix").alias("gram"))
-    held = written(postings.groupBy("gram").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") > 1), "ngram-holders")
-    buckets = held.agg(F.sum("held")).first()[0] or 0
-    buckets = buckets // BUCKET + 1
+    postings = written(named.select(F.col("doc_id").alias("id"), F.explode("prefix").alias("gram")), "ngram-postings")
     # An n-gram of very many sets is dealt out in pairs of blocks, so that any two sets still meet.
-    often = held.where(F.col("held") > BLOCK).select("gram", F.ceil(F.col("held") / BLOCK).alias("blocks"))
-    dealt = postings.join(often, "gram", "left").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
-    other = F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    dealt = dealt.select("id", "n", "bits", "gram", "own", F.explode(other).alias("other"))
-    cell = F.when(F.col("own").isNull(), F.col("gram")).otherwise(F.xxhash64("gram", F.least("own", "other"), F.greatest("own", "other")))
-    dealt = dealt.select("id", "n", "bits", cell.alias("cell")).withColumn("bucket", F.pmod(F.xxhash64("cell"), F.lit(buckets)))
+    blocks = F.ceil(F.col("held") / BLOCK)
+    held = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") > 1).select("gram", "held", blocks.alias("blocks"))
+    held = written(held, "ngram-holders")
+    buckets = (held.agg(F.sum(F.col("held") * F.col("blocks"))).first()[0] or 0) // BUCKET + 1
+    # Most n-grams of a prefix are in no other one. Only the others' sets get their parity bits along.
+    shared = postings.join(held, "gram").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    shared = shared.select("id", "gram", "blocks", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    cell = F.when(F.col("blocks") == 1, F.col("gram")).otherwise(F.xxhash64("gram", F.least("own", "other"), F.greatest("own", "other")))
+    sketches = sets.select(F.col("doc_id").alias("id"), "n", "bits")
+    dealt = written(shared.select("id", cell.alias("cell")).distinct(), "ngram-cells").join(sketches, "id")
+    dealt = dealt.select("id", "n", "bits", "cell").withColumn("bucket", F.pmod(F.xxhash64("cell"), F.lit(buckets)))
     return written(dealt.groupBy("bucket").applyInPandas(_near_linker(percent), "a long, b long"), "ngram-links")
 
 
@@ -179,10 +181,13 @@ def ngram_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT
 
 def without_near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """`docs` with one document of each component: the one that names it. Rows without a doc_id stay."""
-    parts = ngram_components(docs, width, percent)
-    kept = parts.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("component_id").alias("least")).where(F.col("least") == F.col("doc_id"))
-    known = docs.join(kept.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    parts = ngram_components(docs, width, percent).where(F.col("doc_id").isNotNull())
+    ids = parts.groupBy("doc_id").agg((F.min("component_id") == F.col("doc_id")).alias("kept"), F.count(F.lit(1)).alias("n"))
+    # Written tables have a known size, so small ones are sent to the texts, which then stay in place.
+    odd = written(ids.where(~F.col("kept") | (F.col("n") > 1)), "near-copies")
+    again = written(odd.where("kept").select("doc_id"), "repeated-documents")
+    once = docs.join(odd.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return once.unionByName(docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 
 def link_documents(spark: SparkSession, folder: str) -> DataFrame:

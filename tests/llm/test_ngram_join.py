@@ -107,3 +107,21 @@ def test_ngrams_of_many_texts_in_blocks(spark, monkeypatch):
     rows = _shared_sentences(100) + [(1000 + i, t) for i, t in _texts(4, 20)]
     got = sorted(map(tuple, ngram_join.ngram_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
     assert got == _expected(rows)
+
+
+def test_only_texts_that_share_ngrams_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "_near_linker", lambda percent: lambda rows: pd.DataFrame({"a": [len(rows)], "b": [0]}))
+    texts = [" ".join(f"w{i}.{k}" for k in range(100)) for i in range(50)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " end"])), "doc_id long, text string")
+    sets = ngram_join.prefix_sets(docs, ngram_join.ngram_counts(docs, 3), 3, 90)
+    met = ngram_join.candidate_links(sets, docs.selectExpr("doc_id as id"), 90)
+    assert 0 < met.agg({"a": "sum"}).first()[0] <= 2 * 11
+
+
+def test_texts_stay_in_place_where_near_copies_go(spark):
+    rows = [(1, "a b c d"), (1, "e f g h"), (2, "i j k"), (3, "i j k"), (None, "i j k"), (None, None)]
+    kept = ngram_join.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 0, 1, 2]
+    # Only the texts of repeated ids are moved.
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and "LeftAnti" in plan
