@@ -151,9 +151,12 @@ def store_integrity_audit(
     cids = candidates.select(F.col("cid").alias("__k"))
     files = ledger.select(F.col("filename").alias("__k"))
 
-    def unknown(df, key, keys):
+    def unknown(df, key, keys, check):
+        # Facts are counted per key first, so one key of very many facts is one row of the join.
+        per_key = df.groupBy(F.col(key).alias("__f")).agg(F.count(F.lit(1)).alias("n"))
         # Anti join on the key drops matches; NULL keys never match and stay.
-        return df.join(keys, df[key] == keys["__k"], "left_anti")
+        left = per_key.join(keys, per_key["__f"] == keys["__k"], "left_anti")
+        return left.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows")).select(F.lit(check).alias("check_name"), "n_rows")
 
     facts_files = ballot_stats.select("source_file").unionByName(votes.select("source_file"))
     party_votes = votes.where(F.col("election_type") == labels.PARTY_LIST)
@@ -166,13 +169,13 @@ def store_integrity_audit(
         .distinct()
     )
     checks = [
-        _count(unknown(votes, "location_key", lids), "vote_unknown_location"),
-        _count(unknown(ballot_stats, "location_key", lids), "stat_unknown_location"),
-        _count(unknown(party_votes, "party_key", pids), "vote_unknown_party"),
-        _count(unknown(other_votes, "candidate_key", cids), "vote_unknown_candidate"),
+        unknown(votes, "location_key", lids, "vote_unknown_location"),
+        unknown(ballot_stats, "location_key", lids, "stat_unknown_location"),
+        unknown(party_votes, "party_key", pids, "vote_unknown_party"),
+        unknown(other_votes, "candidate_key", cids, "vote_unknown_candidate"),
         _count(votes.where(F.col("party_key").isNull() == F.col("candidate_key").isNull()), "vote_key_conflict"),
-        _count(unknown(candidates.where(F.col("party_number").isNotNull()), "party_number", pids), "candidate_unknown_party"),
-        _count(unknown(facts_files, "source_file", files), "fact_not_in_ledger"),
+        unknown(candidates.where(F.col("party_number").isNotNull()), "party_number", pids, "candidate_unknown_party"),
+        unknown(facts_files, "source_file", files, "fact_not_in_ledger"),
         _count(ledger.join(fact_keys, ledger["filename"] == fact_keys["__k"], "left_anti"), "ledger_without_facts"),
         _count(locations.join(fact_locs, locations["lid"] == fact_locs["__k"], "left_anti"), "location_without_facts"),
     ]

@@ -57,3 +57,14 @@ def test_votes_are_summed_before_they_meet_locations(spark, data_dir):
         plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
         join = plan.index("Join Inner, (location_key")
         assert "Aggregate [election_type" in plan[join:]
+
+
+def test_integrity_audit_joins_keys_not_facts(spark, data_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = dashboard.store_integrity_audit(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    counted = [below for line, below in zip(plan, plan[1:]) if "Join LeftAnti" in line and "Aggregate" in below]
+    assert len(counted) == 6
