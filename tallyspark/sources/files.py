@@ -21,6 +21,8 @@ from tallyspark.sources.tables import spread
 
 #: The longest name that local disks and HDFS take, in bytes.
 NAME_BYTES = 255
+#: Files of one folder that are passed on together.
+LISTED_ROWS = 10_000
 _LISTED = "path string, is_folder boolean, size long, modified_at timestamp"
 
 
@@ -43,8 +45,11 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         for batch in batches:
             for folder in batch["path"]:
                 found = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
-                rows = [(f"{folder}/{x.base_name}".lstrip("/"), x.type == fs.FileType.Directory, x.size, x.mtime) for x in found]
-                yield pd.DataFrame(rows, columns=["path", "is_folder", "size", "modified_at"])
+                # A folder may hold millions of files, so few of them are rows at a time.
+                for k in range(0, len(found), LISTED_ROWS):
+                    part = found[k : k + LISTED_ROWS]
+                    rows = [(f"{folder}/{x.base_name}".lstrip("/"), x.type == fs.FileType.Directory, x.size, x.mtime) for x in part]
+                    yield pd.DataFrame(rows, columns=["path", "is_folder", "size", "modified_at"])
 
     level, files = spark.createDataFrame([("",)], "path string"), None
     while files is None or not level.isEmpty():

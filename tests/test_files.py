@@ -7,6 +7,7 @@ from pathlib import Path
 from tallyspark import labels
 from tallyspark.operators import geo
 from tallyspark.plans import sheet_jobs
+from tallyspark.sources import files as source_files
 from tallyspark.sources.files import list_files, read_files, write_text_files
 
 
@@ -26,6 +27,12 @@ def test_names_that_readers_hide(spark, tmp_path):
     assert list_files(spark, str(tmp_path / "empty")).count() == 0
 
 
+def test_large_folder_is_passed_on_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(source_files, "LISTED_ROWS", 2)
+    _write(tmp_path, {f"a/{k}.csv": b"" for k in range(5)})
+    assert sorted(r.path for r in list_files(spark, str(tmp_path)).collect()) == [f"a/{k}.csv" for k in range(5)]
+
+
 def test_names_longer_than_a_disk_takes(spark, tmp_path):
     names = ["a/" + "ก" * 85, "a/" + "ก" * 84 + "xyz.csv", "a/" + "ก" * 84 + "xyw.csv", "ข" * 200]
     df = spark.createDataFrame([(n, n) for n in names], "target_path string, content string")
