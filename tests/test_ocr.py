@@ -8,6 +8,7 @@ from pathlib import Path
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyspark import labels
 from tallyspark.functions.thai_numbers import correct_number_word, spell_number, words_to_number
@@ -97,6 +98,23 @@ def test_digit_word_mismatches(spark):
     assert got == {1: "สิบสอง", 2: "สิบสอง"}
 
 
+def test_cells_of_unusual_markup(spark):
+    page = (
+        "<TABLE ><TR><TD >7.</TD ><td class='a'><b>พรรค</b>&nbsp;ก &amp; ข\u3000</td ><td ColSpan = '2'>\u00a05 (ห้า)</td>after</tr>"
+        "<tr><td>8<td>พรรค<td>9</tr>x</table> <tr><td>1</td></table><td>2</td><td>3</td>"
+    )
+    pages = spark.createDataFrame([(f"{UNIT}_{PL}", 1, page)], "form_id string, page_no int, html string")
+    rows = {r.item_no: (r.cells, r.colspans) for r in ocr.extract_table_rows(pages).collect()}
+    assert rows == {7: (["7.", "พรรค ก & ข", "5 (ห้า)"], [1, 1, 2]), 8: (["8", "พรรค", "9"], [1, 1, 1])}
+
+
+def test_ballot_type_is_read_in_one_step(spark):
+    """A pattern that looks for the end of the id from each of its characters takes most of a job's time."""
+    rows = spark.createDataFrame([(f"{UNIT}_{PL}",)], "form_id string").select(ocr.form_type(F.col("form_id")).alias("t"))
+    assert rows.first().t == PL
+    assert "regexp" not in rows._jdf.queryExecution().analyzed().toString()
+
+
 def _verdict_entries(spark, valid, invalid, vote_sum, form):
     # allocated 120, remaining 20, used 100, blank 4
     check = {3: 120, 4: 100, 5: valid, 6: invalid, 7: 4, 8: 20, 1: 200, 2: 100}
