@@ -115,6 +115,13 @@ def test_ballot_type_is_read_in_one_step(spark):
     assert "regexp" not in rows._jdf.queryExecution().analyzed().toString()
 
 
+def test_counts_are_spelled_once_each(spark):
+    checked = _plan(spark).checked
+    plan = validate.digit_word_mismatches(checked)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("lpad(" in line for line in filters)  # spelling starts with padding
+
+
 def _verdict_entries(spark, valid, invalid, vote_sum, form):
     # allocated 120, remaining 20, used 100, blank 4
     check = {3: 120, 4: 100, 5: valid, 6: invalid, 7: 4, 8: 20, 1: 200, 2: 100}
