@@ -6,7 +6,7 @@ import pytest
 
 from tallyspark import labels
 from tallyspark.operators import aggregates, audits, charts
-from tallyspark.plans import dashboard
+from tallyspark.plans import dashboard, sheet_jobs
 from tallyspark.sources.tables import open_tables
 
 JOBS = [
@@ -68,3 +68,8 @@ def test_integrity_audit_joins_keys_not_facts(spark, data_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     counted = [below for line, below in zip(plan, plan[1:]) if "Join LeftAnti" in line and "Aggregate" in below]
     assert len(counted) == 6
+
+
+def test_names_of_loaded_files_are_not_broadcast(spark, data_dir):
+    """The ledger grows with every load, and each load looks for its files there."""
+    assert "Broadcast" not in _plan_text(sheet_jobs.skip_processed_files(spark, f"{data_dir}/sf0.001"))
