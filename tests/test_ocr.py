@@ -130,6 +130,14 @@ def _verdict_entries(spark, valid, invalid, vote_sum, form):
     return rows
 
 
+def test_few_words_and_forms_are_worked_on_by_several_tasks(spark):
+    words = spark.createDataFrame([(f"หนึ่งร้อย{w}",) for w in labels.DIGIT_WORDS for _ in range(3)], "word string")
+    assert validate.word_corrections(words).select(F.spark_partition_id()).distinct().count() > 1
+    p = _plan(spark)
+    p.__dict__["pages"] = spark.createDataFrame([(f"{UNIT}_{PL}", 1, "", "")], "form_id string, page_no int, head string, html string")
+    assert "REPARTITION_BY_NUM" in p.entries._jdf.queryExecution().executedPlan().toString()
+
+
 def test_verdicts(spark):
     cases = [(90, 6, 90, "OK", "OK"), (80, 6, 90, "case3", "case1"), (90, 6, 85, "case2", "case2"),
              (90, 9, 90, "case1", "case3"), (80, 6, 70, "case3", "case4")]
