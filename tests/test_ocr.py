@@ -16,6 +16,7 @@ from tallyspark.operators import ocr, validate
 from tallyspark.plans import ocr_jobs
 from tallyspark.plans.ocr_jobs import OcrPlan
 from tallyspark.session import work_root
+from tallyspark.streaming.ocr_validation import current_entries, start_ocr_validation
 
 PL, CON = labels.PARTY_LIST, labels.CONSTITUENCY
 UNIT = "ก_เขต1_อำเภอข_ตำบลค_หน่วยที่1"
@@ -138,6 +139,21 @@ def test_few_words_and_forms_are_worked_on_by_several_tasks(spark):
     assert "REPARTITION_BY_NUM" in p.entries._jdf.queryExecution().executedPlan().toString()
 
 
+def test_responses_of_one_file_are_parsed_by_several_tasks(spark, tmp_path, capsys):
+    fid = f"{UNIT}_{PL}"
+    responses(spark, [(fid, 1, 200, T, body("old")), (fid, 1, 200, T + dt.timedelta(minutes=1), body(PAGE1))]).coalesce(1).write.parquet(f"{tmp_path}/in")
+    p = _plan(spark)
+    query = start_ocr_validation(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/state", p.manifest, p.templates)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    # Read upwards, responses are dealt out before their text is taken from JSON.
+    assert "get_json_object" in plan[: plan.index("REPARTITION_BY_NUM")]
+    assert "get_json_object" not in plan[plan.index("REPARTITION_BY_NUM") :]
+    found = {(r.section, r.item_no): r.digit for r in current_entries(spark, f"{tmp_path}/out").collect()}
+    assert len(found) == 8 + 5 and found[(labels.SCORES, 2)] == 21
+
+
 def test_verdicts(spark):
     cases = [(90, 6, 90, "OK", "OK"), (80, 6, 90, "case3", "case1"), (90, 6, 85, "case2", "case2"),
              (90, 9, 90, "case1", "case3"), (80, 6, 70, "case3", "case4")]
